@@ -44,16 +44,13 @@ def typed_lines(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     cols = []
     for name, dtype in raw.dtypes:
         c = F.col(name)
-        if dtype == "string":
-            c = empty_to_null(c)
-        if name in parsed:
-            if keep_raw:
-                cols.append(F.col(name).alias(f"raw_{name}"))
-            c = parsed[name](c)
-        elif name == "transactiontype":
+        if name in parsed or name == "transactiontype":
             if keep_raw:
                 cols.append(F.col(name).alias(f"raw_{name}"))
-            c = normalize_type(c)
+            # Empty text never parses and normalises to null, so no extra guard.
+            c = parsed[name](c) if name in parsed else normalize_type(c)
+        elif dtype == "string":
+            c = empty_to_null(c)
         cols.append(c.alias(name))
     return raw.select(*cols)
 

@@ -62,9 +62,8 @@ def check_features_present(df: DataFrame, scope: list[str] = ()) -> list[str]:
     """Names of features null in every row (of the whole table)."""
     if scope:
         return []
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in FEATURE_COLUMNS]).first()
-    total_rows = df.limit(1).count()
-    return [c for c in FEATURE_COLUMNS if counts[c] == 0] if total_rows else []
+    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in FEATURE_COLUMNS]).first()
+    return [c for c in FEATURE_COLUMNS if counts[c] == 0] if counts["__rows"] else []
 
 
 def complete_features():

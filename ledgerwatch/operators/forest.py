@@ -5,10 +5,10 @@ Fit:
        depend on partitioning or row order. One pass keeps a pool of the
        ``trees * psi`` rows with the smallest numbers (a Bernoulli pre-filter
        makes this a small top-k instead of a sort of the table).
-    2. Each tree takes the ``psi = min(256, n)`` pool rows with the smallest
-       number of its own hash: a sample without replacement.
-    3. ``groupBy(tree_id).applyInPandas`` grows the trees in parallel; the node
-       table (at most ``trees * 512`` rows) is the fitted model.
+    2. The pool (bounded by ``trees * psi`` rows, whatever the table size) is
+       broadcast to one task per tree; each draws ``psi = min(256, n)`` pool
+       rows without replacement from its own seeded stream and grows.
+    3. The node table (at most ``trees * 512`` rows) is the fitted model.
 Score:
     The node arrays are broadcast and a vectorised pandas UDF walks every Arrow
     batch through all trees, giving ``raw_score = -2^(-E(h) / c(psi))`` on the
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import forest_kernels
@@ -61,47 +61,6 @@ class ForestModel:
         return self.nodes
 
 
-def _fit_group(seed: int, columns: list[str], max_depth_of, scope: list[str]):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["__h", "__key"], kind="mergesort")
-        x = pdf[columns].to_numpy(dtype=np.float64)
-        tree_id = int(pdf["tree_id"].iloc[0])
-        psi = int(pdf["__psi"].iloc[0])
-        depth = max_depth_of(psi)
-        feature, threshold, samples = grow_tree(x, tree_rng(seed, tree_id), depth)
-        used = np.flatnonzero(samples > 0)
-        out = pd.DataFrame(
-            {
-                "tree_id": np.full(used.size, tree_id, dtype=np.int64),
-                "node": used.astype(np.int64),
-                "feature": feature[used].astype(np.int32),
-                "threshold": threshold[used],
-                "samples": samples[used],
-            }
-        )
-        for s in scope:
-            out.insert(0, s, pdf[s].iloc[0])
-        out["psi"] = psi
-        return out
-
-    return fit
-
-
-def _tree_samples(pool: DataFrame, scope: list[str], key_col: str, trees: int, seed: int, psi_col) -> DataFrame:
-    spark = pool.sparkSession
-    tree_ids = spark.range(trees).withColumnRenamed("id", "tree_id")
-    exploded = pool.crossJoin(F.broadcast(tree_ids))
-    h = uniform_hash(F.lit(seed), F.lit("tree"), F.col("tree_id"), *[F.col(s) for s in scope], F.col(key_col))
-    w = Window.partitionBy(*scope, "tree_id").orderBy("__h", key_col)
-    return (
-        exploded.withColumn("__h", h)
-        .withColumn("__r", F.row_number().over(w))
-        .withColumn("__psi", psi_col)
-        .where(F.col("__r") <= F.col("__psi"))
-        .withColumn("__key", F.col(key_col))
-    )
-
-
 def fit_forest(
     features: DataFrame,
     inputs: dict[str, "F.Column"],
@@ -114,34 +73,58 @@ def fit_forest(
     """Fit a forest on the ``inputs`` expressions (model feature order).
 
     ``key_col`` identifies a row; ``n_rows`` is the row count of ``features``.
+    The pool holds at most ``trees * psi`` rows whatever the table size; it is
+    broadcast to one task per tree, which draws its ``psi`` rows and grows.
     """
     columns = list(inputs)
     if n_rows < 2:
         raise ValueError("an isolation forest needs at least two rows")
     psi = min(max_samples, n_rows)
     pool_size = min(n_rows, trees * psi)
-    keyed = features.select(F.col(key_col), *[inputs[c].cast("double").alias(c) for c in columns])
+    keyed = features.select(F.col(key_col).alias("__key"), *[inputs[c].cast("double").alias(c) for c in columns])
+    u = uniform_hash(F.lit(seed), F.lit("pool"), F.col("__key"))
+    scored = keyed.withColumn("__u", u)
     if pool_size < n_rows:
-        u = uniform_hash(F.lit(seed), F.lit("pool"), F.col(key_col))
         margin = pool_size + 6.0 * math.sqrt(pool_size) + 100.0
         p = min(1.0, margin / n_rows)
-        scored = keyed.withColumn("__u", u)
-        pool = scored.where(F.col("__u") < F.lit(p)).orderBy("__u", key_col).limit(pool_size)
-        if pool.count() < pool_size:
-            pool = scored.orderBy("__u", key_col).limit(pool_size)
-        pool = pool.drop("__u")
+        pool = scored.where(F.col("__u") < F.lit(p)).orderBy("__u", "__key").limit(pool_size).toPandas()
+        if len(pool) < pool_size:
+            pool = scored.orderBy("__u", "__key").limit(pool_size).toPandas()
     else:
-        pool = keyed
-    samples = _tree_samples(pool, [], key_col, trees, seed, F.lit(psi))
-    fit = _fit_group(seed, columns, max_depth_for, [])
-    schema = NODE_SCHEMA + ", psi long"
-    nodes = (
-        samples.select("tree_id", "__h", "__key", "__psi", *columns)
-        .groupBy("tree_id")
-        .applyInPandas(fit, schema=schema)
-        .toPandas()
-    )
-    return ForestModel(trees, seed, psi, max_depth_for(psi), list(columns), nodes)
+        pool = scored.toPandas()
+    pool = pool.sort_values(["__u", "__key"], kind="mergesort")
+    x_pool = pool[columns].to_numpy(dtype=np.float64)
+    shared = features.sparkSession.sparkContext.broadcast(x_pool)
+    depth = max_depth_for(psi)
+
+    def grow(batches):
+        x_all = shared.value
+        for batch in batches:
+            frames = []
+            for tree_id in batch["id"].tolist():
+                rng = tree_rng(seed, tree_id)
+                pick = np.sort(rng.choice(x_all.shape[0], size=psi, replace=False))
+                feature, threshold, samples = grow_tree(x_all[pick], rng, depth)
+                used = np.flatnonzero(samples > 0)
+                frames.append(
+                    pd.DataFrame(
+                        {
+                            "tree_id": np.full(used.size, tree_id, dtype=np.int64),
+                            "node": used.astype(np.int64),
+                            "feature": feature[used].astype(np.int32),
+                            "threshold": threshold[used],
+                            "samples": samples[used],
+                            "psi": np.full(used.size, psi, dtype=np.int64),
+                        }
+                    )
+                )
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    spark = features.sparkSession
+    tree_ids = spark.range(0, trees, 1, numPartitions=min(trees, spark.sparkContext.defaultParallelism))
+    nodes = tree_ids.mapInPandas(grow, schema=NODE_SCHEMA + ", psi long").toPandas()
+    return ForestModel(trees, seed, psi, depth, columns, nodes)
 
 
 def score(df: DataFrame, model: ForestModel, inputs: dict[str, "F.Column"], out_col: str = "raw_score") -> DataFrame:
@@ -164,61 +147,57 @@ def _ddl(df: DataFrame, cols: list[str]) -> str:
     return ", ".join(f"{c} {types[c]}" for c in cols)
 
 
-def fit_forest_scoped(
-    features: DataFrame,
+def fit_score_scoped(
+    rows: DataFrame,
     scope: list[str],
     inputs: dict[str, "F.Column"],
     key_col: str,
+    contamination: "F.Column",
     trees: int = DEFAULT_TREES,
     seed: int = DEFAULT_SEED,
     max_samples: int = DEFAULT_MAX_SAMPLES,
 ) -> DataFrame:
-    """One forest per scope value; returns the node table with scope columns and ``psi``.
-
-    Scopes with fewer than two rows get no forest.
+    """Fit one forest per scope value and score that scope's rows with it.
+
+    For many small independent data sets (each uploaded file is one). A
+    scope's rows meet in one task, bounded by the size of that data set; the
+    pool and per-tree draws follow the same rules as ``fit_forest``. Returns
+    ``scope, key, raw_score, offset`` where ``offset`` is the scope's
+    interpolated ``contamination`` quantile of raw scores. Scopes with fewer
+    than two rows give no rows.
     """
-    columns = list(inputs)
-    keyed = features.select(*scope, F.col(key_col), *[inputs[c].cast("double").alias(c) for c in columns])
-    sizes = keyed.groupBy(*scope).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
-    pool = keyed.join(sizes, scope)
-    psi_col = F.least(F.lit(max_samples), F.col("__n"))
-    samples = _tree_samples(pool, scope, key_col, trees, seed, psi_col)
-    fit = _fit_group(seed, columns, max_depth_for, scope)
-    schema = _ddl(features, scope) + ", " + NODE_SCHEMA + ", psi long"
-    return (
-        samples.select(*scope, "tree_id", "__h", "__key", "__psi", *columns)
-        .groupBy(*scope, "tree_id")
-        .applyInPandas(fit, schema=schema)
+    names = list(inputs)
+    u = uniform_hash(F.lit(seed), F.lit("pool"), F.col(key_col))
+    packed = rows.select(
+        *scope,
+        F.col(key_col),
+        u.alias("__u"),
+        contamination.cast("double").alias("__c"),
+        *[inputs[c].cast("double").alias(c) for c in names],
     )
 
-
-def score_scoped(
-    rows: DataFrame,
-    nodes: DataFrame,
-    scope: list[str],
-    key_col: str,
-    inputs: dict[str, "F.Column"],
-    trees: int = DEFAULT_TREES,
-    out_col: str = "raw_score",
-) -> DataFrame:
-    """Score each scope's rows with its own forest; returns ``scope, key, raw_score``.
-
-    Rows and nodes of one scope meet in one co-grouped task, which is bounded by
-    the size of that data set.
-    """
-    names = list(inputs)
-    packed = rows.select(*scope, F.col(key_col), *[inputs[c].cast("double").alias(c) for c in names])
-
-    def _score(row_pdf: pd.DataFrame, node_pdf: pd.DataFrame) -> pd.DataFrame:
-        out = row_pdf[[*scope, key_col]].copy()
-        if row_pdf.empty or node_pdf.empty:
-            out[out_col] = np.nan
-            return out.iloc[0:0] if node_pdf.empty else out
-        psi = int(node_pdf["psi"].iloc[0])
+    def _fit_score(pdf: pd.DataFrame) -> pd.DataFrame:
+        n = len(pdf)
+        if n < 2:
+            return pd.DataFrame({**{s: [] for s in scope}, key_col: [], "raw_score": [], "offset": []})
+        pdf = pdf.sort_values(["__u", key_col], kind="mergesort")
+        x = pdf[names].to_numpy(dtype=np.float64)
+        psi = min(max_samples, n)
+        pool = x[: min(n, trees * psi)]
         depth = max_depth_for(psi)
-        f, t, s = forest_arrays(node_pdf, trees, depth)
-        out[out_col] = raw_scores(row_pdf[names].to_numpy(dtype=np.float64), f, t, s, depth, psi)
+        feature = np.full((trees, 2 ** (depth + 1)), -1, dtype=np.int32)
+        threshold = np.zeros(feature.shape)
+        samples = np.zeros(feature.shape, dtype=np.int64)
+        for t in range(trees):
+            rng = tree_rng(seed, t)
+            pick = np.sort(rng.choice(pool.shape[0], size=psi, replace=False))
+            feature[t], threshold[t], samples[t] = grow_tree(pool[pick], rng, depth)
+        raw = raw_scores(x, feature, threshold, samples, depth, psi)
+        c = float(pdf["__c"].iloc[0])
+        out = pdf[[*scope, key_col]].copy()
+        out["raw_score"] = raw
+        out["offset"] = float(np.percentile(raw, 100.0 * c))
         return out
 
-    schema = _ddl(rows, [*scope, key_col]) + f", {out_col} double"
-    return packed.groupBy(*scope).cogroup(nodes.groupBy(*scope)).applyInPandas(_score, schema=schema)
+    schema = _ddl(rows, [*scope, key_col]) + ", raw_score double, offset double"
+    return packed.groupBy(*scope).applyInPandas(_fit_score, schema=schema)

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.accounts import attach_account_stats
 from ledgerwatch.operators.cleaning import check_required_columns, clean
-from ledgerwatch.operators.features import ScalerStats, add_features, feature_rows, fit_scaler, scaled_columns
+from ledgerwatch.operators.features import (
+    AllNullFeatureError,
+    ScalerStats,
+    add_features,
+    complete_features,
+    fit_scaler,
+    scaled_columns,
+)
 from ledgerwatch.operators.forest import ForestModel, fit_forest, score
 from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.operators.risk import add_risk
@@ -80,17 +87,29 @@ def prepare_transactions(raw: DataFrame) -> Prepared:
     """Raw feed to cleaned rows with calendar columns and account statistics."""
     check_required_columns(raw)
     cleaned, medians = clean(raw)
-    enriched = attach_account_stats(cleaned).select(*CLEANED_COLUMNS)
-    return Prepared(materialize(enriched), medians)
+    deduped = materialize(cleaned, "deduped")
+    enriched = attach_account_stats(deduped).select(*CLEANED_COLUMNS)
+    return Prepared(materialize(enriched, "cleaned"), medians)
 
 
 def build_features(prepared: Prepared) -> Features:
-    """Cleaned rows plus the five derived features, keeping rows with all 14."""
-    with_features = add_features(prepared.cleaned).select(*CLEANED_COLUMNS, *DERIVED_FEATURE_COLUMNS)
-    rows = materialize(feature_rows(with_features))
-    n = rows.count()
-    total = prepared.cleaned.count()
-    return Features(rows, total - n, n)
+    """Cleaned rows plus the five derived features, keeping rows with all 14.
+
+    A feature that is null in every row is an error naming it.
+    """
+    with_features = materialize(
+        add_features(prepared.cleaned).select(*CLEANED_COLUMNS, *DERIVED_FEATURE_COLUMNS), "features"
+    )
+    counts = with_features.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.count_if(complete_features()).alias("__complete"),
+        *[F.count(F.col(c)).alias(c) for c in FEATURE_COLUMNS],
+    ).first()
+    missing = [c for c in FEATURE_COLUMNS if counts[c] == 0] if counts["__rows"] else []
+    if missing:
+        raise AllNullFeatureError(missing)
+    rows = with_features.where(complete_features())
+    return Features(rows, counts["__rows"] - counts["__complete"], counts["__complete"])
 
 
 def score_features(
@@ -103,7 +122,7 @@ def score_features(
     scaler = fit_scaler(features.rows)
     inputs = scaled_columns(scaler)
     model = fit_forest(features.rows, inputs, ROW_KEY, features.n, trees, seed, max_samples)
-    scored = materialize(score(features.rows, model, inputs))
+    scored = materialize(score(features.rows, model, inputs), "scored")
     return Scored(scored, scaler, model, features.n)
 
 

@@ -8,6 +8,8 @@ raw feed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,7 @@ def build_session(
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -54,13 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Store a stage reliably and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store a stage once and cut its lineage.
 
-    Uses ``checkpoint()`` into the cluster's checkpoint folder. Without one the
-    stage is persisted to memory and disk, which still survives executor loss by
-    recomputation.
+    The stage is written as a Parquet table under the cluster's checkpoint
+    folder and read back, so it is computed exactly once, survives executor
+    loss, and later scans get column pruning and filter pushdown. Without a
+    checkpoint folder the stage is persisted to memory and disk instead.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    root = checkpoint_root(df.sparkSession)
+    if not root:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{root.rstrip('/')}/ledgerwatch-stages/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
