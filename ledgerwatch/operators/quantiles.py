@@ -52,43 +52,44 @@ def _positions(n: int, q: float) -> tuple[float, int, int]:
 
 
 def _narrow(df: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
-    """Shrink each wide bracket to the span the sketch guarantees for its ranks."""
-    width = 4.0 / accuracy
+    """Shrink each wide bracket to the span the sketch guarantees for its ranks.
+
+    A bracket that cannot shrink (its values are heavily tied) is left to the
+    exact step, where equal values collapse into one counted row.
+    """
+    width = {id(b): 4.0 / accuracy for b in brackets}
+    stuck: set[int] = set()
     while True:
-        wide = [b for b in brackets if b.inside > MAX_EXACT_VALUES]
+        wide = [b for b in brackets if b.inside > MAX_EXACT_VALUES and id(b) not in stuck]
         if not wide:
             return
         aggs = []
         for i, b in enumerate(wide):
             r_min, r_max = min(b.ranks) - b.below, max(b.ranks) - b.below
-            q_lo = max(0.0, r_min / max(b.inside - 1, 1) - width)
-            q_hi = min(1.0, r_max / max(b.inside - 1, 1) + width)
+            q_lo = max(0.0, r_min / max(b.inside - 1, 1) - width[id(b)])
+            q_hi = min(1.0, r_max / max(b.inside - 1, 1) + width[id(b)])
             v = F.when(_inside(b.column, b.lo, b.hi), F.col(b.column))
             aggs.append(F.percentile_approx(v, [q_lo, q_hi], accuracy).alias(f"s{i}"))
         sketch = df.agg(*aggs).first()
         counts = []
         for i, b in enumerate(wide):
             new_lo, new_hi = sketch[f"s{i}"]
+            c = F.col(b.column)
             cond_in = _inside(b.column, b.lo, b.hi)
-            counts.append(F.count_if(cond_in & (F.col(b.column) < F.lit(new_lo))).alias(f"b{i}"))
-            counts.append(
-                F.count_if(cond_in & (F.col(b.column) >= F.lit(new_lo)) & (F.col(b.column) <= F.lit(new_hi))).alias(
-                    f"i{i}"
-                )
-            )
+            counts.append(F.count_if(cond_in & (c < F.lit(new_lo))).alias(f"b{i}"))
+            counts.append(F.count_if(cond_in & (c >= F.lit(new_lo)) & (c <= F.lit(new_hi))).alias(f"i{i}"))
         row = df.agg(*counts).first()
-        progressed = False
         for i, b in enumerate(wide):
             new_lo, new_hi = sketch[f"s{i}"]
             below = b.below + row[f"b{i}"]
             inside = row[f"i{i}"]
-            if below <= min(b.ranks) and below + inside > max(b.ranks) and inside < b.inside:
+            valid = below <= min(b.ranks) and below + inside > max(b.ranks)
+            if valid and inside < b.inside:
                 b.lo, b.hi, b.below, b.inside = new_lo, new_hi, below, inside
-                progressed = True
-        if not progressed:
-            width *= 2
-            if width >= 1.0:
-                raise RuntimeError("quantile bracket did not narrow")
+            elif valid or width[id(b)] >= 0.5:
+                stuck.add(id(b))
+            else:
+                width[id(b)] *= 2
 
 
 def _select_ranks(df: DataFrame, brackets: list[_Bracket]) -> dict[tuple[int, int], float]:
@@ -142,25 +143,29 @@ def exact_quantiles(
     driver.
     """
     counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
-    brackets: list[_Bracket] = []
+    wanted: list[tuple[str, int, float, _Bracket]] = []
     for c in columns:
         n = counts[c]
         if n == 0:
             continue
-        b = _Bracket(column=c, n=n, inside=n)
-        for q in quantiles:
+        for qi, q in enumerate(quantiles):
             _, k_lo, k_hi = _positions(n, q)
-            b.ranks.update({k_lo, k_hi})
-        brackets.append(b)
-    _narrow(df, brackets, accuracy)
-    picked = _select_ranks(df, brackets)
+            wanted.append((c, qi, q, _Bracket(column=c, n=n, ranks={k_lo, k_hi}, inside=n)))
+    _narrow(df, [w[3] for w in wanted], accuracy)
+    # Brackets that ended up identical are ranked once.
+    merged: dict[tuple, _Bracket] = {}
+    for _, _, _, b in wanted:
+        key = (b.column, b.lo, b.hi, b.below)
+        m = merged.setdefault(key, _Bracket(column=b.column, n=b.n, lo=b.lo, hi=b.hi, below=b.below, inside=b.inside))
+        m.ranks |= b.ranks
+    unique = list(merged.values())
+    picked = _select_ranks(df, unique)
+    index = {key: i for i, key in enumerate(merged)}
     result: dict[str, list[float | None]] = {c: [None] * len(quantiles) for c in columns}
-    for i, b in enumerate(brackets):
-        vals = []
-        for q in quantiles:
-            pos, k_lo, k_hi = _positions(b.n, q)
-            vals.append(interpolate(picked[(i, k_lo)], picked[(i, k_hi)], pos - k_lo))
-        result[b.column] = vals
+    for c, qi, q, b in wanted:
+        i = index[(b.column, b.lo, b.hi, b.below)]
+        pos, k_lo, k_hi = _positions(b.n, q)
+        result[c][qi] = interpolate(picked[(i, k_lo)], picked[(i, k_hi)], pos - k_lo)
     return result
 
 
