@@ -22,6 +22,9 @@ EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 # Runs of letters, and runs of anything else.
 LETTER_RUN_PATTERN = r"(\p{L}+|\P{L}+)"
 
+# Words of ASCII letters separated by single spaces.
+SIMPLE_WORDS_PATTERN = r"^[A-Za-z]+( [A-Za-z]+)*$"
+
 # Text that spreadsheet exports use for a missing value.
 MISSING_TOKENS = ["NA", "N/A", "null", "NaN", "None"]
 
@@ -81,7 +84,9 @@ def normalize_type(c: str | Column) -> Column:
         ),
         "",
     )
-    return F.when(stripped != F.lit(""), titled)
+    # Letters and single spaces only: initcap gives the same result, cheaply.
+    simple = stripped.rlike(SIMPLE_WORDS_PATTERN)
+    return F.when(stripped == F.lit(""), F.lit(None)).when(simple, F.initcap(stripped)).otherwise(titled)
 
 
 def normalize_header_name(c: str | Column) -> Column:

@@ -15,6 +15,7 @@ from ledgerwatch.functions.calendar import calendar_columns
 from ledgerwatch.functions.parsing import empty_to_null, normalize_type, parse_number, parse_timestamp
 from ledgerwatch.operators.quantiles import exact_quantiles, grouped_exact_quantiles
 from ledgerwatch.schema import FILLED_COLUMNS, NUMERIC_COLUMNS, REQUIRED_COLUMNS
+from ledgerwatch.session import materialize
 
 
 class MissingColumnsError(ValueError):
@@ -121,7 +122,8 @@ def clean(raw: DataFrame, medians: dict[str, float | None] | None = None) -> tup
 
     Returns the cleaned rows and the medians used.
     """
-    complete = drop_missing_core(typed_lines(raw))
+    # Parsed once and stored: the medians and the dedup both read this copy.
+    complete = materialize(drop_missing_core(typed_lines(raw)), "lines")
     if medians is None:
         medians = fill_medians(complete)
     cleaned = add_calendar(apply_fill(dedup_first(complete), medians))

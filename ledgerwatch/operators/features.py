@@ -54,8 +54,10 @@ def add_location_freq(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
 def add_features(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
     """Add the five derived features to the cleaned rows (all rows kept)."""
     with_ratio = cleaned.withColumns({"amount_to_mean_ratio": amount_to_mean_ratio(), "is_debit": is_debit()})
-    with_velocity = add_velocity(with_ratio, scope)
-    return add_location_freq(with_velocity, scope)
+    # The location lookup reads the stored cleaned rows; the velocity shuffle
+    # then carries the finished rows once.
+    with_location = add_location_freq(with_ratio, scope)
+    return add_velocity(with_location, scope)
 
 
 def check_features_present(df: DataFrame, scope: list[str] = ()) -> list[str]:
