@@ -200,4 +200,7 @@ def fit_score_scoped(
         return out
 
     schema = _ddl(rows, [*scope, key_col]) + ", raw_score double, offset double"
-    return packed.groupBy(*scope).applyInPandas(_fit_score, schema=schema)
+    # An explicit partition count keeps adaptive execution from folding the
+    # many small data sets into a few Python tasks; the grouping reuses it.
+    parts = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    return packed.repartition(parts, *scope).groupBy(*scope).applyInPandas(_fit_score, schema=schema)

@@ -17,7 +17,8 @@ from ledgerwatch.operators.quantiles import approx_quantiles
 from ledgerwatch.operators.reports import describe_columns, profile_columns
 from ledgerwatch.plans.pipeline import build_features, prepare_transactions
 from ledgerwatch.schema import BUSINESS_COLUMNS, CLEANED_COLUMNS, FEED_COLUMNS, FILLED_COLUMNS
-from ledgerwatch.sources.feed import read_feed
+from ledgerwatch.plans import stage_cache
+from ledgerwatch.sources.feed import read_feed, table_path
 
 # ---------------------------------------------------------------------------
 # Reference SQL: the cleaned stage, as a chain of DuckDB CTEs over txn_feed.
@@ -339,16 +340,25 @@ def preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, tables_dir).orderBy("ingest_seq").limit(3)
 
 
+def prepared_of(spark: SparkSession, tables_dir: str):
+    """The cleaned stage of the stored feed and its medians (built once per session)."""
+    return stage_cache.cached(
+        spark, "prepared", [table_path(tables_dir, "txn_feed")], (), lambda: prepare_transactions(read_feed(spark, tables_dir))
+    )
+
+
 def prepare_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned stage: typed, filled, de-duplicated rows with calendar and account columns."""
-    return prepare_transactions(read_feed(spark, tables_dir)).cleaned
+    return prepared_of(spark, tables_dir).cleaned
 
 
 def cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row accounting for every dropped row and the medians used."""
     feed = read_feed(spark, tables_dir)
-    prepared = prepare_transactions(feed)
-    features = build_features(prepared)
+    prepared = prepared_of(spark, tables_dir)
+    from ledgerwatch.plans.feature_jobs import features_of
+
+    features = features_of(spark, tables_dir)
     complete = drop_missing_core(typed_lines(feed))
     counts = feed.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(_raw_core_present()).alias("complete")).first()
     kept = complete.select("transactionid").distinct().count()

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.risk import add_risk, if_flag, risk_level, zscore_flag
 from ledgerwatch.plans.pipeline import Scored, build_features, prepare_transactions, score_features
 from ledgerwatch.schema import DEFAULT_CONTAMINATION, DEFAULT_ZSCORE_THRESHOLD, FEATURE_COLUMNS
-from ledgerwatch.sources.feed import read_feed, read_settings
+from ledgerwatch.plans import stage_cache
+from ledgerwatch.sources.feed import read_feed, read_settings, table_path
 
 
 def scored_of(spark: SparkSession, tables_dir: str) -> Scored:
-    """Feature rows of the stored feed with their raw forest scores."""
-    return score_features(build_features(prepare_transactions(read_feed(spark, tables_dir))))
+    """Feature rows of the stored feed with their raw forest scores (built once per session)."""
+    from ledgerwatch.plans.feature_jobs import features_of
+
+    return stage_cache.cached(
+        spark, "scored", [table_path(tables_dir, "txn_feed")], (), lambda: score_features(features_of(spark, tables_dir))
+    )
 
 
 def results_of(

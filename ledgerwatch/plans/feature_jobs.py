@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.features import add_features, location_share
 from ledgerwatch.operators.reports import describe_columns
 from ledgerwatch.plans.cleaning_jobs import CLEANED_CTE, describe_sql
-from ledgerwatch.plans.pipeline import Features, build_features, prepare_transactions
+from ledgerwatch.plans.pipeline import Features, build_features
 from ledgerwatch.operators.features import fit_scaler, scaled_columns
 from ledgerwatch.schema import DEFAULT_ZSCORE_THRESHOLD, FEATURE_COLUMNS
-from ledgerwatch.sources.feed import read_feed, read_settings
+from ledgerwatch.plans import stage_cache
+from ledgerwatch.plans.cleaning_jobs import prepared_of
+from ledgerwatch.sources.feed import read_settings, table_path
 
 # ---------------------------------------------------------------------------
 # Reference SQL: features over the cleaned CTE chain. The velocity window is a
@@ -96,17 +98,19 @@ GROUP BY s.setting_id, s.zscore_threshold
 
 
 def features_of(spark: SparkSession, tables_dir: str) -> Features:
-    """Feature rows of the stored feed."""
-    return build_features(prepare_transactions(read_feed(spark, tables_dir)))
+    """Feature rows of the stored feed (built once per session)."""
+    return stage_cache.cached(
+        spark, "features", [table_path(tables_dir, "txn_feed")], (), lambda: build_features(prepared_of(spark, tables_dir))
+    )
 
 
 def _derived(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return add_features(prepare_transactions(read_feed(spark, tables_dir)).cleaned)
+    return add_features(prepared_of(spark, tables_dir).cleaned)
 
 
 def amount_to_mean_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount over the account's mean amount (1 when that mean is not above 0)."""
-    cleaned = prepare_transactions(read_feed(spark, tables_dir)).cleaned
+    cleaned = prepared_of(spark, tables_dir).cleaned
     from ledgerwatch.operators.features import amount_to_mean_ratio
 
     return cleaned.select("transactionid", amount_to_mean_ratio().alias("amount_to_mean_ratio"))
@@ -114,7 +118,7 @@ def amount_to_mean_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def is_debit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit flag per cleaned transaction."""
-    cleaned = prepare_transactions(read_feed(spark, tables_dir)).cleaned
+    cleaned = prepared_of(spark, tables_dir).cleaned
     from ledgerwatch.operators.features import is_debit
 
     return cleaned.select("transactionid", "transactiontype", is_debit().alias("is_debit"))
@@ -122,7 +126,7 @@ def is_debit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_freq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction's location share among rows that have a location."""
-    cleaned = prepare_transactions(read_feed(spark, tables_dir)).cleaned
+    cleaned = prepared_of(spark, tables_dir).cleaned
     from ledgerwatch.operators.features import add_location_freq
 
     return add_location_freq(cleaned.select("transactionid", "location")).select(
@@ -132,7 +136,7 @@ def location_freq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share per exact location text."""
-    return location_share(prepare_transactions(read_feed(spark, tables_dir)).cleaned)
+    return location_share(prepared_of(spark, tables_dir).cleaned)
 
 
 def rolling_tx_count_7d_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +152,7 @@ def rolling_spend_7d_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerwatch.operators.velocity import add_velocity
 
-    cleaned = prepare_transactions(read_feed(spark, tables_dir)).cleaned
+    cleaned = prepared_of(spark, tables_dir).cleaned
     return add_velocity(
         cleaned.select("transactionid", "accountid", "transactiondate", "transactionamount", "ingest_seq")
     )

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.parsing import missing_token_to_null, normalize_header_name
 
-# One field: a quoted run (with doubled quotes inside) or anything up to a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: a quoted run (with doubled quotes inside)
+# or anything up to the next comma. Lines get a comma in front, so no match is
+# ever empty.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def file_lines(text: Column) -> Column:
@@ -29,8 +31,17 @@ def file_lines(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of one CSV line."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """The unquoted fields of one CSV line.
+
+    Lines without a quote character (most of them) are split natively; the
+    rest go through the quoted-field pattern.
+    """
+    plain = F.split(line, ",", -1)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(_quoted_fields(line))
+
+
+def _quoted_fields(line: Column) -> Column:
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -57,7 +68,7 @@ def scan_long(files: DataFrame, key_cols: list[str], text_col: str = "csv_text")
     nulls for the missing fields.
     """
     parsed = with_parsed_text(files.select(*key_cols, text_col), text_col)
-    lines = parsed.select(*key_cols, "__header", F.posexplode("__lines").alias("__pos", "__line"))
+    lines = spread(parsed.select(*key_cols, "__header", F.posexplode("__lines").alias("__pos", "__line")))
     fields = lines.select(
         *key_cols,
         (F.col("__pos") + 1).cast("int").alias("line_no"),
@@ -75,6 +86,18 @@ def scan_long(files: DataFrame, key_cols: list[str], text_col: str = "csv_text")
     )
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread exploded lines over the cluster when the files sat in too few partitions.
+
+    A few large files read as one partition would otherwise be parsed by one
+    task; many files already give the scan enough partitions.
+    """
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def field_by_name(names: Column, values: Column, name: str) -> Column:
     """A line's field under the first header whose normalised name is ``name``; null if absent."""
     pos = F.array_position(names, F.lit(name))
@@ -89,7 +112,7 @@ def scan_wide(files: DataFrame, key_cols: list[str], columns: list[str], text_co
     """
     parsed = with_parsed_text(files, text_col)
     keep = [c for c in files.columns if c != text_col]
-    lines = parsed.select(*keep, "__names", F.posexplode("__lines").alias("__pos", "__line"))
+    lines = spread(parsed.select(*keep, "__names", F.posexplode("__lines").alias("__pos", "__line")))
     values = split_fields(F.col("__line"))
     return lines.select(
         *keep,

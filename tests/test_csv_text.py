@@ -32,3 +32,13 @@ def test_headers_and_validation(spark):
     assert not v[1]["valid"] and "transactionamount" in v[1]["missing_columns"] and v[1]["data_lines"] == 3
     assert v[1]["missing_columns"] == sorted(v[1]["missing_columns"])
     assert v[2]["data_lines"] == 0
+
+
+def test_quoted_line_starting_with_empty_field(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerwatch.sources.csv_text import split_fields
+
+    df = spark.createDataFrame([(',A,"x, ""y""",,',), ("a,b,",), ("",)], "line string")
+    got = [r[0] for r in df.select(split_fields(F.col("line"))).collect()]
+    assert got == [["", "A", 'x, "y"', "", ""], ["a", "b", ""], [""]]
