@@ -40,33 +40,54 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
 
     A node splits on a random feature that is not constant within it, at a
     threshold drawn uniformly between that feature's minimum and maximum. It is
-    a leaf at the depth limit, with one row, or with identical rows.
+    a leaf at the depth limit, with one row, or with identical rows. The tree
+    grows one depth at a time: minima and maxima of every open node come from
+    one sorted pass, and only the choice of feature and threshold is per node.
     """
     size = node_count(max_depth)
     feature = np.full(size, -1, dtype=np.int32)
     threshold = np.zeros(size, dtype=np.float64)
     samples = np.zeros(size, dtype=np.int64)
-    stack = [(1, np.arange(x.shape[0]), 0)]
-    while stack:
-        node, idx, depth = stack.pop()
-        samples[node] = idx.size
-        if depth >= max_depth or idx.size <= 1:
-            continue
-        sub = x[idx]
-        lo = sub.min(axis=0)
-        hi = sub.max(axis=0)
-        candidates = np.flatnonzero(hi > lo)
-        if candidates.size == 0:
-            continue
-        f = int(candidates[rng.integers(candidates.size)])
-        t = float(rng.uniform(lo[f], hi[f]))
-        if t >= hi[f]:
-            t = float(lo[f])
-        go_left = sub[:, f] <= t
-        feature[node] = f
-        threshold[node] = t
-        stack.append((2 * node + 1, idx[~go_left], depth + 1))
-        stack.append((2 * node, idx[go_left], depth + 1))
+    node_of = np.ones(x.shape[0], dtype=np.int64)
+    samples[1] = x.shape[0]
+    rows = np.arange(x.shape[0]) if x.shape[0] > 1 else np.arange(0)
+    for _ in range(max_depth):
+        if rows.size == 0:
+            break
+        order = np.argsort(node_of[rows], kind="stable")
+        rows = rows[order]
+        nodes = node_of[rows]
+        starts = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]])
+        counts = np.diff(np.r_[starts, rows.size])
+        ids = nodes[starts]
+        xs = x[rows]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        splittable = hi > lo
+        chosen = np.full(ids.size, -1, dtype=np.int64)
+        cut = np.zeros(ids.size, dtype=np.float64)
+        for j in range(ids.size):
+            if counts[j] <= 1:
+                continue
+            candidates = np.flatnonzero(splittable[j])
+            if candidates.size == 0:
+                continue
+            f = int(candidates[rng.integers(candidates.size)])
+            t = float(rng.uniform(lo[j, f], hi[j, f]))
+            if t >= hi[j, f]:
+                t = float(lo[j, f])
+            chosen[j], cut[j] = f, t
+        feature[ids] = np.where(chosen >= 0, chosen, -1)
+        threshold[ids] = cut
+        segment = np.repeat(np.arange(ids.size), counts)
+        f_row = chosen[segment]
+        moving = f_row >= 0
+        rows, f_row, t_row = rows[moving], f_row[moving], cut[segment][moving]
+        child = 2 * node_of[rows] + (x[rows, f_row] > t_row)
+        node_of[rows] = child
+        np.add.at(samples, child, 1)
+        # Children with a single row are leaves; drop them from the next level.
+        rows = rows[samples[child] > 1]
     return feature, threshold, samples
 
 

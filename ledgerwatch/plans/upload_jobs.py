@@ -133,8 +133,8 @@ def clean_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-upload cleaning: returns (complete lines, cleaned rows with account statistics)."""
     complete = drop_missing_core(typed_lines(lines))
     medians = grouped_fill(complete, SCOPE)
-    cleaned = add_calendar(apply_grouped_fill(dedup_first(complete, SCOPE), medians, SCOPE))
-    return complete, attach_account_stats(cleaned, SCOPE)
+    deduped = materialize(add_calendar(apply_grouped_fill(dedup_first(complete, SCOPE), medians, SCOPE)), "upload-deduped")
+    return complete, materialize(attach_account_stats(deduped, SCOPE), "upload-cleaned")
 
 
 def upload_cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

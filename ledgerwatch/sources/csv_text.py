@@ -87,15 +87,12 @@ def scan_long(files: DataFrame, key_cols: list[str], text_col: str = "csv_text")
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread exploded lines over the cluster when the files sat in too few partitions.
+    """Spread exploded lines evenly before field parsing.
 
-    A few large files read as one partition would otherwise be parsed by one
-    task; many files already give the scan enough partitions.
+    Files differ in size by three orders of magnitude, and a few large files
+    read as one partition would otherwise be parsed by one task.
     """
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        return lines.repartition(parallelism)
-    return lines
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
 
 
 def field_by_name(names: Column, values: Column, name: str) -> Column:
