@@ -8,8 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import reports as R
 from ledgerwatch.plans.detection_jobs import results_of
+from ledgerwatch.plans.feature_jobs import FEATURES_CTE
 from ledgerwatch.session import materialize
 
+# Daily spend does not depend on the forest: every feature row is a result row.
+DAILY_SPEND_SQL = FEATURES_CTE + """
+SELECT CAST(transactiondate AS DATE) AS day, count(*) AS n, sum(transactionamount) AS total_amount
+FROM features
+WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in [
+    "transactionamount", "transactionduration", "loginattempts", "accountbalance", "amount_zscore"]) + """
+GROUP BY 1
+"""
+
 
 def detector_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows flagged by each detector, and the forest's percentage."""

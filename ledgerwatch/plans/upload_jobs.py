@@ -30,6 +30,87 @@ from ledgerwatch.sources.csv_text import scan_long, scan_wide, split_fields, wit
 from ledgerwatch.sources.feed import read_uploads
 
 SCOPE = ["upload_id"]
+
+# ---------------------------------------------------------------------------
+# Reference SQL over the uploads view: lines, header fields and data fields.
+
+UPLOAD_TEXT_CTE = r"""
+WITH files AS (
+  SELECT upload_id,
+         string_split_regex(regexp_replace(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n$', ''), '\r?\n')
+           AS lines
+  FROM uploads
+),
+parsed AS (
+  SELECT upload_id, lines,
+         list_transform(regexp_extract_all(',' || lines[1], ',("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                          THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS header
+  FROM files
+),
+named AS (
+  SELECT *, list_transform(header, lambda h: replace(lower(regexp_replace(h, '^\s+|\s+$', '', 'g')), ' ', '_'))
+              AS names
+  FROM parsed
+),
+data AS (
+  SELECT upload_id, header, names, unnest(lines[2:]) AS line, unnest(range(1, len(lines))) AS line_no FROM named
+),
+fields AS (
+  SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+              lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                             THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS vals
+  FROM data
+)
+"""
+
+CSV_SCAN_SQL = UPLOAD_TEXT_CTE + """
+SELECT upload_id, CAST(line_no AS INTEGER) AS line_no, header[i] AS column_name, nullif(vals[i], '') AS value
+FROM (SELECT *, unnest(range(1, len(header) + 1)) AS i FROM fields)
+"""
+
+NORMALIZE_COLUMNS_SQL = UPLOAD_TEXT_CTE + """
+SELECT upload_id, CAST(position AS INTEGER) AS position, raw_name, name,
+       count(*) OVER (PARTITION BY upload_id, name) > 1 AS collides
+FROM (SELECT upload_id, unnest(header) AS raw_name, unnest(names) AS name,
+             unnest(range(1, len(header) + 1)) AS position FROM named)
+"""
+
+UPLOAD_VALIDATION_SQL = UPLOAD_TEXT_CTE + """
+SELECT upload_id, len(missing) = 0 AND len(list_distinct(names)) = len(names) AS valid,
+       missing AS missing_columns, CAST(len(lines) - 1 AS BIGINT) AS data_lines
+FROM (SELECT *, list_sort(list_filter(""" + "[" + ", ".join(f"'{c}'" for c in REQUIRED_COLUMNS) + "]" + """,
+                                      lambda r: NOT list_contains(names, r))) AS missing
+      FROM named)
+"""
+
+UPLOAD_PREVIEW_SQL = UPLOAD_TEXT_CTE + """
+SELECT upload_id, CAST(line_no AS INTEGER) AS line_no,
+       nullif(vals[list_position(names, 'transactionid')], '') AS transactionid,
+       nullif(vals[list_position(names, 'accountid')], '') AS accountid,
+       nullif(vals[list_position(names, 'transactionamount')], '') AS transactionamount,
+       nullif(vals[list_position(names, 'transactiondate')], '') AS transactiondate
+FROM fields WHERE line_no <= 3
+"""
+
+UPLOAD_PROFILE_SQL = UPLOAD_TEXT_CTE + """,
+cells AS (
+  SELECT upload_id, names, CAST(len(lines) - 1 AS BIGINT) AS n,
+         unnest(CASE WHEN len(lines) > 1 THEN lines[2:] ELSE [NULL] END) AS line
+  FROM named
+),
+values_ AS (
+  SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+              lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                             THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS vals
+  FROM cells
+)
+SELECT upload_id, names[i] AS column_name, max(n) AS rows,
+       count(*) FILTER (WHERE line IS NOT NULL AND (vals[i] IS NULL OR vals[i] IN ('', 'NA', 'N/A', 'null', 'NaN', 'None')))
+         AS nulls
+FROM (SELECT *, unnest(range(1, len(names) + 1)) AS i FROM values_)
+GROUP BY upload_id, names[i]
+"""
 UPLOAD_FIELDS = [c for c in FEED_COLUMNS if c not in ("src_file", "ingest_seq", "arrived_at")]
 
 
@@ -79,21 +160,21 @@ def upload_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upload and normalised column: data lines and empty or missing-token fields."""
     uploads = read_uploads(spark, tables_dir)
     parsed = with_parsed_text(uploads.select("upload_id", "csv_text"))
-    lines = parsed.select("upload_id", "__names", F.size("__lines").alias("__n"), F.explode_outer("__lines").alias("__line"))
+    lines = parsed.select(
+        "upload_id", "__names", F.size("__lines").alias("__n"), F.explode_outer("__lines").alias("__line")
+    )
     cells = lines.select(
         "upload_id",
         "__n",
-        F.posexplode(F.arrays_zip(F.col("__names").alias("name"), split_fields(F.col("__line")).alias("v"))).alias(
-            "__i", "nv"
-        ),
-        F.size("__names").alias("__width"),
-        F.col("__line").isNull().alias("__empty_file"),
-    ).where(F.col("__i") < F.col("__width"))
-    value = F.col("nv.v")
+        "__line",
+        F.posexplode("__names").alias("__i", "name"),
+        split_fields(F.col("__line")).alias("__values"),
+    )
+    value = F.try_element_at(F.col("__values"), (F.col("__i") + 1).cast("int"))
     is_null = value.isNull() | (value == F.lit("")) | value.isin(*MISSING_TOKENS)
-    return cells.groupBy("upload_id", F.col("nv.name").alias("column_name")).agg(
+    return cells.groupBy("upload_id", F.col("name").alias("column_name")).agg(
         F.max("__n").cast("bigint").alias("rows"),
-        F.count_if(is_null & ~F.col("__empty_file")).alias("nulls"),
+        F.count_if(is_null & F.col("__line").isNotNull()).alias("nulls"),
     )
 
 

@@ -33,10 +33,18 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         elif pd.api.types.is_numeric_dtype(s):
             out[c] = s.astype("float64")
         else:
-            out[c] = s.map(lambda v: v.isoformat() if hasattr(v, "isoformat") else v).astype(object)
+            out[c] = s.map(_plain).astype(object)
     return out
 
 
+def _plain(v):
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_plain(x) for x in v)
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    return v
+
+
 def _sort(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     tmp = df.copy()
     order = []
