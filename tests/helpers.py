@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,6 +41,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def _plain(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_plain(x) for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return int((datetime.datetime(v.year, v.month, v.day) - datetime.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
