@@ -52,14 +52,14 @@ def add_velocity(
         F.col(order_col).alias("__seq"),
         _micros(ts_col).alias("__t"),
         F.lit(1).alias("__enter"),
-        F.col(amount_col).cast(AMOUNT_DECIMAL).alias("__amt"),
+        F.col(amount_col).try_cast(AMOUNT_DECIMAL).alias("__amt"),
     )
     exits = df.select(
         *keys,
         F.col(order_col).alias("__seq"),
         (_micros(ts_col) + F.lit(window_micros)).alias("__t"),
         F.lit(0).alias("__enter"),
-        F.col(amount_col).cast(AMOUNT_DECIMAL).alias("__amt"),
+        F.col(amount_col).try_cast(AMOUNT_DECIMAL).alias("__amt"),
     )
     events = enters.unionByName(exits, allowMissingColumns=True).withColumn(
         "__bucket", F.floor(F.col("__t") / F.lit(bucket_micros))

@@ -57,6 +57,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for stored state; an error when the cluster names none.
+
+    Streams, incremental state and exports must outlive any one machine, so
+    they never fall back to a local temporary folder.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+    return root
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Store a stage once and cut its lineage.
 
