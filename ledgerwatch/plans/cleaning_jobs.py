@@ -21,7 +21,7 @@ from ledgerwatch.plans import stage_cache
 from ledgerwatch.sources.feed import read_feed, table_path
 
 # ---------------------------------------------------------------------------
-# Reference SQL: the cleaned stage, as a chain of DuckDB CTEs over txn_feed.
+# DuckDB statements: the cleaned stage, as a chain of CTEs over txn_feed.
 
 TYPED_FEED_CTE = r"""
 typed AS (

@@ -16,7 +16,7 @@ from ledgerwatch.plans.cleaning_jobs import prepared_of
 from ledgerwatch.sources.feed import read_settings, table_path
 
 # ---------------------------------------------------------------------------
-# Reference SQL: features over the cleaned CTE chain. The velocity window is a
+# DuckDB statements: features over the cleaned CTE chain. The velocity window is a
 # self-join that states the rule directly: same account, dated in
 # (t - 7 days, t], ties only up to this row in file order.
 

@@ -32,7 +32,7 @@ from ledgerwatch.sources.feed import read_uploads
 SCOPE = ["upload_id"]
 
 # ---------------------------------------------------------------------------
-# Reference SQL over the uploads view: lines, header fields and data fields.
+# DuckDB statements over the uploads view: lines, header fields and data fields.
 
 UPLOAD_TEXT_CTE = r"""
 WITH files AS (

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference queries."""
+"""Comparison of Spark results with DuckDB statements of what they return."""
 
 from __future__ import annotations
 

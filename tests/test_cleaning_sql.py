@@ -1,4 +1,4 @@
-"""Cleaning jobs against their DuckDB reference queries at sf0.01 and on the odd tables."""
+"""Cleaning jobs against their DuckDB statements of what they return at sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 

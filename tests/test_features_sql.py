@@ -1,4 +1,4 @@
-"""Feature jobs against their DuckDB reference queries."""
+"""Feature jobs against their DuckDB statements of what they return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Upload parsing jobs against their DuckDB reference queries."""
+"""Upload parsing jobs against their DuckDB statements of what they return."""
 
 from __future__ import annotations
 
