@@ -25,6 +25,9 @@ def input_identity(path: str) -> tuple:
     local = path[5:] if path.startswith("file:") else path
     if "://" in local or not os.path.exists(local):
         return (path,)
+    if os.path.isfile(local):
+        st = os.stat(local)
+        return (os.path.abspath(local), ((os.path.basename(local), st.st_size, st.st_mtime_ns),))
     files = []
     for root, _, names in os.walk(local):
         for n in sorted(names):
