@@ -135,14 +135,19 @@ def exact_quantiles(
     columns: list[str],
     quantiles: list[float],
     accuracy: int = SKETCH_ACCURACY,
+    known_counts: dict[str, int] | None = None,
 ) -> dict[str, list[float | None]]:
     """Interpolated quantiles of each column's non-null values.
 
     Returns, per column, one value per requested quantile; None when the column
     has no values. Only counts and a handful of order statistics reach the
-    driver.
+    driver. ``known_counts`` (non-null values per column) saves a pass when the
+    caller already has them.
     """
-    counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
+    if known_counts is not None and all(c in known_counts for c in columns):
+        counts = known_counts
+    else:
+        counts = df.agg(*[F.count(F.col(c)).alias(c) for c in columns]).first()
     wanted: list[tuple[str, int, float, _Bracket]] = []
     for c in columns:
         n = counts[c]

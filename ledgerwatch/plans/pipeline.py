@@ -71,7 +71,8 @@ class Scored:
         """The interpolated contamination quantile of the raw scores, per value."""
         wanted = sorted({float(c) for c in contaminations} - set(self._offsets))
         if wanted:
-            q = exact_quantiles(self.rows, ["raw_score"], wanted)["raw_score"]
+            # Every feature row has a raw score, so the count is known.
+            q = exact_quantiles(self.rows, ["raw_score"], wanted, known_counts={"raw_score": self.n})["raw_score"]
             self._offsets.update(dict(zip(wanted, q)))
         return {float(c): self._offsets[float(c)] for c in contaminations}
 

@@ -53,3 +53,15 @@ def test_flag_count_at_contamination(spark):
 def test_average_path_length():
     c = average_path_length(np.array([1, 2, 256]))
     assert c[0] == 0.0 and c[1] == 1.0 and math.isclose(c[2], 2 * (math.log(255) + 0.5772156649) - 2 * 255 / 256)
+
+
+def test_pool_path_is_deterministic(spark):
+    # 5 trees of 50 rows each draw from a pool of 250 of the 1,000 rows.
+    inputs = {c: F.col(c) for c in ("a", "b", "c")}
+    runs = []
+    for parts in (2, 5):
+        df = _planted(spark, parts)
+        model = fit_forest(df, inputs, "k", 1000, trees=5, max_samples=50)
+        assert model.psi == 50 and model.max_depth == 6
+        runs.append({r["k"]: r["raw_score"] for r in score(df, model, inputs).collect()})
+    assert runs[0] == runs[1] and len(runs[0]) == 1000
