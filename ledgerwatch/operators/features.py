@@ -60,13 +60,6 @@ def add_features(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
     return add_velocity(with_location, scope)
 
 
-def check_features_present(df: DataFrame, scope: list[str] = ()) -> list[str]:
-    """Names of features null in every row (of the whole table)."""
-    if scope:
-        return []
-    counts = df.agg(F.count(F.lit(1)).alias("__rows"), *[F.count(F.col(c)).alias(c) for c in FEATURE_COLUMNS]).first()
-    return [c for c in FEATURE_COLUMNS if counts[c] == 0] if counts["__rows"] else []
-
 
 def complete_features():
     cond = F.lit(True)
@@ -75,17 +68,6 @@ def complete_features():
     return cond
 
 
-def feature_rows(with_features: DataFrame, scope: list[str] = ()) -> DataFrame:
-    """Rows whose fourteen features are all present.
-
-    A feature that is null in every row is an error naming it. For scoped data
-    sets, a data set with such a feature simply has no rows.
-    """
-    missing = check_features_present(with_features, scope)
-    if missing:
-        raise AllNullFeatureError(missing)
-    return with_features.where(complete_features())
-
 
 @dataclass
 class ScalerStats:

@@ -57,9 +57,6 @@ class ForestModel:
     features: list[str]
     nodes: pd.DataFrame
 
-    def node_rows(self) -> pd.DataFrame:
-        return self.nodes
-
 
 def fit_forest(
     features: DataFrame,

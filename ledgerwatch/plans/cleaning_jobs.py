@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.parsing import empty_to_null, normalize_type, parse_number, parse_timestamp
 from ledgerwatch.operators.accounts import account_stats
-from ledgerwatch.operators.cleaning import core_present, drop_missing_core, fill_medians, typed_lines
+from ledgerwatch.operators.cleaning import drop_missing_core, fill_medians, typed_lines
 from ledgerwatch.operators.quantiles import approx_quantiles
 from ledgerwatch.operators.reports import describe_columns, profile_columns
-from ledgerwatch.plans.pipeline import build_features, prepare_transactions
+from ledgerwatch.plans.pipeline import prepare_transactions
 from ledgerwatch.schema import BUSINESS_COLUMNS, CLEANED_COLUMNS, FEED_COLUMNS, FILLED_COLUMNS
 from ledgerwatch.plans import stage_cache
 from ledgerwatch.sources.feed import read_feed, table_path
@@ -340,6 +340,13 @@ def preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed(spark, tables_dir).orderBy("ingest_seq").limit(3)
 
 
+def _features_of(spark: SparkSession, tables_dir: str):
+    # Feature jobs build on this module, so the import is deferred.
+    from ledgerwatch.plans.feature_jobs import features_of
+
+    return features_of(spark, tables_dir)
+
+
 def prepared_of(spark: SparkSession, tables_dir: str):
     """The cleaned stage of the stored feed and its medians (built once per session)."""
     return stage_cache.cached(
@@ -356,9 +363,7 @@ def cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row accounting for every dropped row and the medians used."""
     feed = read_feed(spark, tables_dir)
     prepared = prepared_of(spark, tables_dir)
-    from ledgerwatch.plans.feature_jobs import features_of
-
-    features = features_of(spark, tables_dir)
+    features = _features_of(spark, tables_dir)
     complete = drop_missing_core(typed_lines(feed))
     counts = feed.agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if(_raw_core_present()).alias("complete")).first()
     kept = complete.select("transactionid").distinct().count()
@@ -426,7 +431,3 @@ def describe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def describe_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``describe_job`` with sketch quartiles (1% rank error) for very large feeds."""
     return describe_columns(prepare_transactions_job(spark, tables_dir), DESCRIBED_CLEANED_COLUMNS, exact=False)
-
-
-def core_complete() -> "F.Column":
-    return core_present()

@@ -6,17 +6,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.risk import add_risk, if_flag, risk_level, zscore_flag
-from ledgerwatch.plans.pipeline import Scored, build_features, prepare_transactions, score_features
-from ledgerwatch.schema import DEFAULT_CONTAMINATION, DEFAULT_ZSCORE_THRESHOLD, FEATURE_COLUMNS
+from ledgerwatch.operators.risk import if_flag, risk_level, zscore_flag
+from ledgerwatch.plans.pipeline import Scored, score_features
+from ledgerwatch.schema import DEFAULT_CONTAMINATION, DEFAULT_ZSCORE_THRESHOLD
 from ledgerwatch.plans import stage_cache
-from ledgerwatch.sources.feed import read_feed, read_settings, table_path
+from ledgerwatch.plans.feature_jobs import features_of
+from ledgerwatch.sources.feed import read_settings, table_path
 
 
 def scored_of(spark: SparkSession, tables_dir: str) -> Scored:
     """Feature rows of the stored feed with their raw forest scores (built once per session)."""
-    from ledgerwatch.plans.feature_jobs import features_of
-
     return stage_cache.cached(
         spark, "scored", [table_path(tables_dir, "txn_feed")], (), lambda: score_features(features_of(spark, tables_dir))
     )
@@ -128,17 +127,3 @@ def review_by_setting_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("top_n")).select(
         "setting_id", F.col("rank").cast("int").alias("rank"), "transactionid", "risk_level", "if_score", "amount_zscore"
     )
-
-
-def scaled_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The standardised inputs the forest sees."""
-    scored = scored_of(spark, tables_dir)
-    from ledgerwatch.operators.features import scaled_columns
-
-    cols = scaled_columns(scored.scaler)
-    return scored.rows.select("transactionid", *[cols[c].alias(c) for c in FEATURE_COLUMNS])
-
-
-def results_with(scored: Scored, contamination: float, threshold: float) -> DataFrame:
-    offset = scored.offsets([contamination])[float(contamination)]
-    return add_risk(scored.rows, offset, threshold)

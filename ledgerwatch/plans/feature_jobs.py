@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.features import add_features, location_share
+from ledgerwatch.operators.features import (
+    add_location_freq,
+    amount_to_mean_ratio,
+    fit_scaler,
+    is_debit,
+    location_share,
+    scaled_columns,
+)
 from ledgerwatch.operators.reports import describe_columns
+from ledgerwatch.operators.risk import zscore_flag
+from ledgerwatch.operators.velocity import add_velocity
 from ledgerwatch.plans.cleaning_jobs import CLEANED_CTE, describe_sql
 from ledgerwatch.plans.pipeline import Features, build_features
-from ledgerwatch.operators.features import fit_scaler, scaled_columns
 from ledgerwatch.schema import DEFAULT_ZSCORE_THRESHOLD, FEATURE_COLUMNS
 from ledgerwatch.plans import stage_cache
 from ledgerwatch.plans.cleaning_jobs import prepared_of
@@ -104,31 +112,21 @@ def features_of(spark: SparkSession, tables_dir: str) -> Features:
     )
 
 
-def _derived(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return add_features(prepared_of(spark, tables_dir).cleaned)
-
-
 def amount_to_mean_ratio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount over the account's mean amount (1 when that mean is not above 0)."""
     cleaned = prepared_of(spark, tables_dir).cleaned
-    from ledgerwatch.operators.features import amount_to_mean_ratio
-
     return cleaned.select("transactionid", amount_to_mean_ratio().alias("amount_to_mean_ratio"))
 
 
 def is_debit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debit flag per cleaned transaction."""
     cleaned = prepared_of(spark, tables_dir).cleaned
-    from ledgerwatch.operators.features import is_debit
-
     return cleaned.select("transactionid", "transactiontype", is_debit().alias("is_debit"))
 
 
 def location_freq_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction's location share among rows that have a location."""
     cleaned = prepared_of(spark, tables_dir).cleaned
-    from ledgerwatch.operators.features import add_location_freq
-
     return add_location_freq(cleaned.select("transactionid", "location")).select(
         "transactionid", "location", "location_freq"
     )
@@ -150,8 +148,6 @@ def rolling_spend_7d_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ledgerwatch.operators.velocity import add_velocity
-
     cleaned = prepared_of(spark, tables_dir).cleaned
     return add_velocity(
         cleaned.select("transactionid", "accountid", "transactiondate", "transactionamount", "ingest_seq")
@@ -190,8 +186,6 @@ def feature_describe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zscore_flag_job(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_ZSCORE_THRESHOLD) -> DataFrame:
     """The z-score flag per feature row."""
-    from ledgerwatch.operators.risk import zscore_flag
-
     rows = features_of(spark, tables_dir).rows
     return rows.select("transactionid", "amount_zscore", zscore_flag(threshold).alias("zscore_flag"))
 

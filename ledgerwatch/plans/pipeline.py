@@ -141,15 +141,3 @@ def detect_anomalies(
     return detect(raw).results(contamination, threshold)
 
 
-def scaled_frame(features: Features, scaler: ScalerStats) -> DataFrame:
-    """``transactionid`` plus the fourteen standardised features."""
-    cols = scaled_columns(scaler)
-    return features.rows.select("transactionid", *[cols[c].alias(c) for c in FEATURE_COLUMNS])
-
-
-def with_row_count(df: DataFrame) -> int:
-    return df.count()
-
-
-def lit_or_default(c, default: float):
-    return F.coalesce(c, F.lit(default))

@@ -17,7 +17,6 @@ from ledgerwatch.operators.features import add_features, complete_features, fit_
 from ledgerwatch.operators.forest import fit_score_scoped
 from ledgerwatch.operators.risk import add_risk
 from ledgerwatch.schema import (
-    CALENDAR_COLUMNS,
     DEFAULT_CONTAMINATION,
     DEFAULT_ZSCORE_THRESHOLD,
     FEATURE_COLUMNS,
@@ -26,7 +25,7 @@ from ledgerwatch.schema import (
     RISK_LEVELS,
 )
 from ledgerwatch.session import materialize
-from ledgerwatch.sources.csv_text import scan_long, scan_wide, split_fields, with_parsed_text
+from ledgerwatch.sources.csv_text import field_by_name, scan_long, scan_wide, split_fields, with_parsed_text
 from ledgerwatch.sources.feed import read_uploads
 
 SCOPE = ["upload_id"]
@@ -184,8 +183,6 @@ def upload_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = with_parsed_text(uploads.select("upload_id", "csv_text"))
     first = parsed.select("upload_id", "__names", F.posexplode(F.slice("__lines", 1, 3)).alias("pos", "line"))
     values = split_fields(F.col("line"))
-    from ledgerwatch.sources.csv_text import field_by_name
-
     cols = ["transactionid", "accountid", "transactionamount", "transactiondate"]
     return first.select(
         "upload_id",
@@ -296,5 +293,3 @@ def upload_risk_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("transactionamount").alias("mean_amount"),
     )
 
-
-UNUSED = CALENDAR_COLUMNS
