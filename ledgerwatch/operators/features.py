@@ -30,24 +30,31 @@ def is_debit():
     return F.col("transactiontype").eqNullSafe(F.lit("Debit")).cast("int")
 
 
-def location_share(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
-    """Rows per exact location text and their share among rows with a location."""
+def _location_share(cleaned: DataFrame, scope: list[str] = ()) -> tuple[DataFrame, int | None]:
     counts = cleaned.where(F.col("location").isNotNull()).groupBy(*scope, "location").agg(
         F.count(F.lit(1)).alias("n")
     )
     if scope:
         totals = counts.groupBy(*scope).agg(F.sum("n").alias("__total"))
-        return counts.join(totals, list(scope)).select(
+        shares = counts.join(totals, list(scope)).select(
             *scope, "location", "n", (F.col("n") / F.col("__total")).alias("share")
         )
+        return shares, None
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.withColumn("share", F.col("n") / F.lit(total) if total else F.lit(None).cast("double"))
+    share = F.col("n") / F.lit(total) if total else F.lit(None).cast("double")
+    return counts.withColumn("share", share), total
+
+
+def location_share(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
+    """Rows per exact location text and their share among rows with a location."""
+    return _location_share(cleaned, scope)[0]
 
 
 def add_location_freq(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
     """Attach ``location_freq``: the location's share, 0 for a null location."""
-    shares = location_share(cleaned, scope).select(*scope, "location", "n", F.col("share").alias("location_freq"))
-    joined = skew_safe_lookup(cleaned, shares, [*scope, "location"], "n").drop("n")
+    shares, total = _location_share(cleaned, scope)
+    shares = shares.select(*scope, "location", "n", F.col("share").alias("location_freq"))
+    joined = skew_safe_lookup(cleaned, shares, [*scope, "location"], "n", total=total).drop("n")
     return joined.withColumn("location_freq", F.coalesce(F.col("location_freq"), F.lit(0.0)))
 
 

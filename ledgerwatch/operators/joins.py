@@ -21,13 +21,16 @@ def skew_safe_lookup(
     keys: list[str],
     weight_col: str,
     max_hot_keys: int = MAX_HOT_KEYS,
+    total: int | None = None,
 ) -> DataFrame:
     """Left-join ``lookup`` (one row per key, with a row-count column) onto ``facts``.
 
     Rows whose key is null or absent from the lookup get nulls, as in a left
-    join. Each fact row appears exactly once.
+    join. Each fact row appears exactly once. ``total`` (the sum of the weight
+    column) saves a pass when the caller already has it.
     """
-    total = lookup.agg(F.sum(weight_col)).first()[0] or 0
+    if total is None:
+        total = lookup.agg(F.sum(weight_col)).first()[0] or 0
     threshold = max(total / max_hot_keys, 1.0)
     hot = lookup.where(F.col(weight_col) >= F.lit(threshold))
     cold = lookup.where(F.col(weight_col) < F.lit(threshold))
