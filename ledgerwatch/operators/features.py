@@ -93,13 +93,19 @@ class ScalerStats:
         ]
 
 
-def fit_scaler(features: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> ScalerStats:
-    """Mean and population deviation per feature; constant when min equals max."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+def scaler_aggregates(columns: list[str] = FEATURE_COLUMNS, where=None) -> list:
+    """Aggregates of the scaler fit, optionally over the rows matching ``where`` only."""
+    aggs = [(F.count_if(where) if where is not None else F.count(F.lit(1))).alias("__rows")]
     for c in columns:
         x = F.col(c).cast("double")
+        if where is not None:
+            x = F.when(where, x)
         aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}"), F.min(x).alias(f"lo_{c}"), F.max(x).alias(f"hi_{c}")]
-    row = features.agg(*aggs).first()
+    return aggs
+
+
+def scaler_from_row(row, columns: list[str] = FEATURE_COLUMNS) -> ScalerStats:
+    """Scaler statistics from the row of ``scaler_aggregates``."""
     constant = [row[f"lo_{c}"] == row[f"hi_{c}"] for c in columns]
     return ScalerStats(
         features=list(columns),
@@ -110,6 +116,11 @@ def fit_scaler(features: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> Sca
     )
 
 
+def fit_scaler(features: DataFrame, columns: list[str] = FEATURE_COLUMNS) -> ScalerStats:
+    """Mean and population deviation per feature; constant when min equals max."""
+    return scaler_from_row(features.agg(*scaler_aggregates(columns)).first(), columns)
+
+
 def scaled_columns(stats: ScalerStats) -> dict[str, object]:
     """Column expressions ``(x - mean) / std``; a constant feature is 0."""
     out = {}

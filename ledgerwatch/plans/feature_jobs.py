@@ -166,7 +166,8 @@ def feature_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaler_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and population deviation of each feature; constant features have deviation 0."""
-    stats = fit_scaler(features_of(spark, tables_dir).rows)
+    features = features_of(spark, tables_dir)
+    stats = features.scaler or fit_scaler(features.rows)
     return spark.createDataFrame(
         stats.to_rows(), "feature string, position int, mean double, std double, constant boolean"
     )
@@ -174,8 +175,9 @@ def scaler_fit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standard_scale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standardised feature matrix."""
-    rows = features_of(spark, tables_dir).rows
-    cols = scaled_columns(fit_scaler(rows))
+    features = features_of(spark, tables_dir)
+    rows = features.rows
+    cols = scaled_columns(features.scaler or fit_scaler(rows))
     return rows.select("transactionid", *[cols[c].alias(c) for c in FEATURE_COLUMNS])
 
 

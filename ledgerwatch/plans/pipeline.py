@@ -20,6 +20,8 @@ from ledgerwatch.operators.features import (
     complete_features,
     fit_scaler,
     scaled_columns,
+    scaler_aggregates,
+    scaler_from_row,
 )
 from ledgerwatch.operators.forest import ForestModel, fit_forest, score
 from ledgerwatch.operators.quantiles import exact_quantiles
@@ -50,11 +52,12 @@ class Prepared:
 
 @dataclass
 class Features:
-    """Feature rows (cleaned columns plus the five derived features)."""
+    """Feature rows (cleaned columns plus the five derived features) and their scaler."""
 
     rows: DataFrame
     dropped: int
     n: int
+    scaler: ScalerStats | None = None
 
 
 @dataclass
@@ -101,16 +104,18 @@ def build_features(prepared: Prepared) -> Features:
     with_features = materialize(
         add_features(prepared.cleaned).select(*CLEANED_COLUMNS, *DERIVED_FEATURE_COLUMNS), "features"
     )
+    # One pass: row counts, per-feature presence, and the scaler over complete rows.
     counts = with_features.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count_if(complete_features()).alias("__complete"),
-        *[F.count(F.col(c)).alias(c) for c in FEATURE_COLUMNS],
+        F.count(F.lit(1)).alias("__all"),
+        *[F.count(F.col(c)).alias(f"n_{c}") for c in FEATURE_COLUMNS],
+        *scaler_aggregates(FEATURE_COLUMNS, complete_features()),
     ).first()
-    missing = [c for c in FEATURE_COLUMNS if counts[c] == 0] if counts["__rows"] else []
+    missing = [c for c in FEATURE_COLUMNS if counts[f"n_{c}"] == 0] if counts["__all"] else []
     if missing:
         raise AllNullFeatureError(missing)
     rows = with_features.where(complete_features())
-    return Features(rows, counts["__rows"] - counts["__complete"], counts["__complete"])
+    complete = counts["__rows"]
+    return Features(rows, counts["__all"] - complete, complete, scaler_from_row(counts))
 
 
 def score_features(
@@ -120,7 +125,7 @@ def score_features(
     max_samples: int = DEFAULT_MAX_SAMPLES,
 ) -> Scored:
     """Standardise, fit the forest once, and score every row once."""
-    scaler = fit_scaler(features.rows)
+    scaler = features.scaler or fit_scaler(features.rows)
     inputs = scaled_columns(scaler)
     model = fit_forest(features.rows, inputs, ROW_KEY, features.n, trees, seed, max_samples)
     scored = materialize(score(features.rows, model, inputs), "scored")
