@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.session import materialize
+
 MAX_HOT_KEYS = 10_000
 
 
@@ -29,6 +31,8 @@ def skew_safe_lookup(
     join. Each fact row appears exactly once. ``total`` (the sum of the weight
     column) saves a pass when the caller already has it.
     """
+    # The lookup feeds the total and both branches: aggregate it once.
+    lookup = materialize(lookup, "lookup")
     if total is None:
         total = lookup.agg(F.sum(weight_col)).first()[0] or 0
     threshold = max(total / max_hot_keys, 1.0)
