@@ -16,8 +16,8 @@ groups is missed.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,29 +40,23 @@ ENOUGH_BLOCKS = 40
 PROFILE = "id long, n_shingles long, digest long, sketch array<long>, keys array<long>"
 
 
-@lru_cache(maxsize=None)
-def _band(i: int, percent: int) -> tuple[int, int, int]:
-    """(smallest size, size after the largest, number of blocks) of size band ``i``."""
-    low = 1 if i == 0 else _band(i - 1, percent)[1]
-    high = max(low + 1, -(-low * 100 // min(percent, 67)))
-    return low, high, 2 * (high - 1) * (100 - percent) // (100 + percent) + 1
+def size_bands(percent: int) -> list[tuple[int, int, int]]:
+    """(smallest size, size after the largest, number of blocks) of every band of set sizes."""
+    bands, low = [], 1
+    while low < 1 << 40:
+        high = max(low + 1, -(-low * 100 // min(percent, 67)))
+        bands.append((low, high, 2 * (high - 1) * (100 - percent) // (100 + percent) + 1))
+        low = high
+    return bands
 
 
-def _bands(n: int, percent: int) -> list[int]:
-    """The band of size ``n``, and the next if a linked document can be in it."""
-    i = 0
-    while _band(i, percent)[1] <= n:
-        i += 1
-    return [i, i + 1] if 100 * n >= percent * _band(i, percent)[1] else [i]
-
-
-def _block_keys(shingles: np.ndarray, band: int, percent: int) -> list[np.ndarray]:
+def _block_keys(shingles: np.ndarray, band: int, n_blocks: int) -> list[np.ndarray]:
     """A hash of the odd bits of every block that has any.
 
     Linked texts can agree in an empty block only. Small sketches with an empty
     block are therefore cut again in another way, until enough blocks are seen.
     """
-    n_blocks, keys = _band(band, percent)[2], []
+    keys = []
     for cut in range(-(-ENOUGH_BLOCKS // n_blocks)):
         name = np.uint64((band * 64 + cut) << 32)
         codes = mixed(shingles + name)
@@ -88,11 +82,19 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document (id, text): the size and digest of its shingle set, sketch and block keys."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = size_bands(percent)
+        starts = [low for low, _, _ in bands]
         for batch in batches:
             for words in words_of(batch.column(1)):
                 counts, digests, sketches, keys, n_keys = [], [], [], [], []
                 for shingles in shingle_sets(words, size):
-                    own = [k for i in _bands(len(shingles), percent) for k in _block_keys(shingles, i, percent)] if len(shingles) else []
+                    # The own band, and the next one if a linked document can be in it.
+                    own = []
+                    if n := len(shingles):
+                        band = bisect(starts, n) - 1
+                        own = _block_keys(shingles, band, bands[band][2])
+                        if 100 * n >= percent * bands[band][1]:
+                            own += _block_keys(shingles, band + 1, bands[band + 1][2])
                     counts.append(len(shingles))
                     digests.append(np.bitwise_xor.reduce(mixed(shingles ^ np.uint64(len(shingles)))) if len(shingles) else np.uint64(0))
                     sketches.append(_short_sketch(shingles))

@@ -22,7 +22,6 @@ SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 @dataclass
@@ -67,13 +66,10 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers[0], _powers[1]
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    steps = np.full(n, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 def words_of(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = True) -> Iterator[Words]:
@@ -86,6 +82,7 @@ def words_of(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = Tr
     fold = np.arange(256, dtype=np.uint8)
     if lower:
         fold[65:91] += 32
+    up = down = np.zeros(0, np.uint64)
     for first, offsets, data in text_slices(column):
         data = fold[data]
         word = inside[data]
@@ -97,7 +94,8 @@ def words_of(column: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = Tr
         edges = edges[edges > 0]
         finishes[edges - 1] = word[edges - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-        up, down = _power_tables(len(data) + 1)
+        if len(up) <= len(data):
+            up, down = (_powers(base, max(len(data), SLICE_BYTES) + 1) for base in (_BASE, _INVERSE))
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * up[: len(data)], out=sums[1:])
         yield Words(first, offsets, data, starts, ends, np.searchsorted(starts, offsets), mixed((sums[ends] - sums[starts]) * down[starts]))
