@@ -37,24 +37,20 @@ def build_session(
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    return spark
+    active = SparkSession.getActiveSession()
+    if checkpoint_dir and not (active and active.conf.get(CHECKPOINT_CONF, None)):
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
+    """The shared checkpoint folder the cluster names, if any.
+
+    The folder is the same for every session, unlike Spark's own checkpoint folder,
+    which is a new one below it for each application.
+    """
     named = spark.conf.get(CHECKPOINT_CONF, None)
-    if named:
-        sc.setCheckpointDir(named)
-        return sc.getCheckpointDir()
-    return None
+    return named.rstrip("/") if named else None
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -69,6 +65,11 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def stage_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one stage's files, below the shared checkpoint folder."""
+    return f"{shared_root(spark)}/ledgerwatch-stages/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Store a stage once and cut its lineage.
 
@@ -77,9 +78,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     loss, and later scans get column pruning and filter pushdown. Without a
     checkpoint folder the stage is persisted to memory and disk instead.
     """
-    root = checkpoint_root(df.sparkSession)
-    if not root:
+    if not checkpoint_root(df.sparkSession):
         return df.persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{root.rstrip('/')}/ledgerwatch-stages/{name}-{uuid.uuid4().hex}"
+    path = stage_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
