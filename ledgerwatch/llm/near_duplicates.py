@@ -33,8 +33,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 #: 64-bit words of the short sketch that filters candidates.
 SKETCH_LONGS = 8
-#: Blocks, over all cuts of a text, that make it all but certain (1 in 50 million) that
-#: even the most different linked texts agree in a block with a shingle in it.
+#: Blocks of a sketch that are joined on. Linked texts agree in over a third of all blocks,
+#: so that the most different ones share none of so many once in 30 million times.
 ENOUGH_BLOCKS = 40
 
 PROFILE = "id long, n_shingles long, digest long, sketch array<long>, keys array<long>"
@@ -60,11 +60,15 @@ def _block_keys(shingles: np.ndarray, band: int, n_blocks: int) -> list[np.ndarr
     for cut in range(-(-ENOUGH_BLOCKS // n_blocks)):
         name = np.uint64((band * 64 + cut) << 32)
         codes = mixed(shingles + name)
-        codes = codes[np.argsort(codes)]
         block = ((codes >> np.uint64(32)) * np.uint64(n_blocks)) >> np.uint64(32)
+        joined = block < ENOUGH_BLOCKS
+        order = np.argsort(codes[joined])
+        codes, block = codes[joined][order], block[joined][order]
+        if not len(codes):
+            continue
         first = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1])
         keys.append(mixed(np.bitwise_xor.reduceat(codes, first) ^ mixed(block[first] + name)))
-        if len(first) == n_blocks:
+        if len(first) >= n_blocks:
             break
     return keys
 
