@@ -84,6 +84,8 @@ def _parsed(data: bytes, at: int) -> tuple[int, dict]:
     head_end = data.find(b"\r\n\r\n", at, at + 65536)
     if head_end < 0:
         raise ValueError("header without an end")
+    if re.compile(rb"WARC/1\.\d\r\n").search(data, at + 1, head_end):
+        raise ValueError("header runs into the next record")
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
     size = head.get("content-length", "")
