@@ -10,8 +10,8 @@ kind rules out most false candidates, and the sets themselves decide.
 
 Inside a block's bucket documents are first compared with one centre only, which
 ties groups of copies together in linear work. Then documents of one bucket that
-are still in different components are compared with each other, so no link between
-groups is missed.
+are still in different components are compared with each other, the nearest pair of
+two components first, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -131,11 +131,15 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(cut, "id long, shingles array<long>")
 
 
+def _distance() -> F.Column:
+    """The Hamming distance of the short sketches of a and b."""
+    return sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+
+
 def _possible(percent: int) -> F.Column:
     """Whether sizes and short sketches of a and b allow a link."""
     total = F.col("a_n") + F.col("b_n")
-    distance = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
-    return (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (distance * (100 + percent) <= total * (100 - percent))
+    return (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (_distance() * (100 + percent) <= total * (100 - percent))
 
 
 def _side(df: DataFrame, side: str) -> DataFrame:
@@ -146,7 +150,7 @@ def _side(df: DataFrame, side: str) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (with both sides' sizes and digests) whose shingle sets are near enough."""
-    pairs = materialize(pairs, "candidates")
+    pairs = materialize(pairs.select("a", "b", "a_n", "b_n", "a_digest", "b_digest"), "candidates")
     same = (F.col("a_digest") == F.col("b_digest")) & (F.col("a_n") == F.col("b_n"))
     open_pairs = pairs.where(~same).select("a", "b")
     involved = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -196,9 +200,15 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
     )
     split = materialize(split, "open-buckets")
     left, right = _side(split, "a"), _side(split, "b")
-    across = left.join(right, "key").where("a_part < b_part").where(_possible(percent)).drop("key", "a_part", "b_part").dropDuplicates(["a", "b"])
-    more = _confirmed(across, docs, size, percent)
-    parts = connected_components(links.unionByName(more))
+    across = left.join(right, "key").where("a_part < b_part").where(_possible(percent))
+    across = materialize(across.select("a", "b", "a_n", "b_n", "a_digest", "b_digest", "a_part", "b_part", _distance().alias("distance")).distinct(), "open-pairs")
+    # The nearest pair of two components usually joins them, and spares all their other pairs.
+    nearest = across.groupBy("a_part", "b_part").agg(F.min_by(F.struct("a", "b", "a_n", "b_n", "a_digest", "b_digest"), F.col("distance") / (F.col("a_n") + F.col("b_n"))).alias("pair"))
+    links = materialize(links.unionByName(_confirmed(nearest.select("pair.*"), docs, size, percent)), "links")
+    parts = connected_components(links)
+    for end in ("a", "b"):
+        across = across.join(parts.toDF(end, f"{end}_now"), end, "left").withColumn(f"{end}_now", F.coalesce(f"{end}_now", end))
+    parts = connected_components(links.unionByName(_confirmed(across.where("a_now != b_now"), docs, size, percent)))
     return table.select("id", "n_shingles").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
