@@ -10,20 +10,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Booking times: ISO date, a space, a 24-hour time, and up to six fraction digits.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Plain decimal or scientific numbers: optional sign, digits with an optional
 # point and fraction (or a point and digits), optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Leading and trailing Unicode white space.
-EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
+EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+\z"
 
 # Runs of letters, and runs of anything else.
 LETTER_RUN_PATTERN = r"(\p{L}+|\P{L}+)"
 
 # Words of ASCII letters separated by single spaces.
-SIMPLE_WORDS_PATTERN = r"^[A-Za-z]+( [A-Za-z]+)*$"
+SIMPLE_WORDS_PATTERN = r"^[A-Za-z]+( [A-Za-z]+)*\z"
 
 # Text that spreadsheet exports use for a missing value.
 MISSING_TOKENS = ["NA", "N/A", "null", "NaN", "None"]

@@ -58,6 +58,13 @@ class ForestModel:
     nodes: pd.DataFrame
 
 
+def tree_rows(pool_size: int, trees: int, psi: int, tree_id: int, rng: np.random.Generator) -> np.ndarray:
+    """The rows of a pool in random order that one tree grows from."""
+    if pool_size == trees * psi:
+        return np.arange(tree_id * psi, (tree_id + 1) * psi)
+    return np.sort(rng.choice(pool_size, size=psi, replace=False))
+
+
 def fit_forest(
     features: DataFrame,
     inputs: dict[str, "F.Column"],
@@ -70,12 +77,13 @@ def fit_forest(
     """Fit a forest on the ``inputs`` expressions (model feature order).
 
     ``key_col`` identifies a row; ``n_rows`` is the row count of ``features``.
-    The pool holds at most ``trees * psi`` rows whatever the table size; it is
-    broadcast to one task per tree, which draws its ``psi`` rows and grows.
+    The pool holds at most ``trees * psi`` rows whatever the table size, so that
+    each tree has rows of its own. A smaller table is the pool, and each tree
+    draws its ``psi`` rows from all of it.
     """
     columns = list(inputs)
-    if n_rows < 2:
-        raise ValueError("an isolation forest needs at least two rows")
+    if n_rows < 1:
+        raise ValueError("an isolation forest needs at least one row")
     psi = min(max_samples, n_rows)
     pool_size = min(n_rows, trees * psi)
     keyed = features.select(F.col(key_col).alias("__key"), *[inputs[c].cast("double").alias(c) for c in columns])
@@ -100,7 +108,7 @@ def fit_forest(
             frames = []
             for tree_id in batch["id"].tolist():
                 rng = tree_rng(seed, tree_id)
-                pick = np.sort(rng.choice(x_all.shape[0], size=psi, replace=False))
+                pick = tree_rows(x_all.shape[0], trees, psi, tree_id, rng)
                 feature, threshold, samples = grow_tree(x_all[pick], rng, depth)
                 used = np.flatnonzero(samples > 0)
                 frames.append(
@@ -160,8 +168,8 @@ def fit_score_scoped(
     scope's rows meet in one task, bounded by the size of that data set; the
     pool and per-tree draws follow the same rules as ``fit_forest``. Returns
     ``scope, key, raw_score, offset`` where ``offset`` is the scope's
-    interpolated ``contamination`` quantile of raw scores. Scopes with fewer
-    than two rows give no rows.
+    interpolated ``contamination`` quantile of raw scores. The only row of a
+    scope has nothing to differ from: it scores like the quantile and is not flagged.
     """
     names = list(inputs)
     u = uniform_hash(F.lit(seed), F.lit("pool"), F.col(key_col))
@@ -175,8 +183,6 @@ def fit_score_scoped(
 
     def _fit_score(pdf: pd.DataFrame) -> pd.DataFrame:
         n = len(pdf)
-        if n < 2:
-            return pd.DataFrame({**{s: [] for s in scope}, key_col: [], "raw_score": [], "offset": []})
         pdf = pdf.sort_values(["__u", key_col], kind="mergesort")
         x = pdf[names].to_numpy(dtype=np.float64)
         psi = min(max_samples, n)
@@ -187,7 +193,7 @@ def fit_score_scoped(
         samples = np.zeros(feature.shape, dtype=np.int64)
         for t in range(trees):
             rng = tree_rng(seed, t)
-            pick = np.sort(rng.choice(pool.shape[0], size=psi, replace=False))
+            pick = tree_rows(pool.shape[0], trees, psi, t, rng)
             feature[t], threshold[t], samples[t] = grow_tree(pool[pick], rng, depth)
         raw = raw_scores(x, feature, threshold, samples, depth, psi)
         c = float(pdf["__c"].iloc[0])

@@ -12,7 +12,9 @@ entries minus exits up to it. Events are partitioned by account **and day**,
 so no task holds more than one account-day of events. Running totals inside a
 day come from a running window; totals of earlier days come from a small
 per-account-day table. Amounts are summed as decimals so that subtracting two
-long running totals loses nothing.
+long running totals loses nothing. A decimal holds amounts below 1e28 only, so
+each amount is summed in two parts: whole multiples of 1e18, and the rest.
+Amounts of 1e55 and more have no spend.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 AMOUNT_DECIMAL = "decimal(38,10)"
+LARGE_DECIMAL = "decimal(38,0)"
+LARGE_UNIT = 1e18
+AMOUNT_PARTS = {"__amt": AMOUNT_DECIMAL, "__big": LARGE_DECIMAL}
 
 
 def _micros(ts_col: str):
@@ -47,19 +52,24 @@ def add_velocity(
     keys = [*scope, "accountid"]
     window_micros = window_days * MICROS_PER_DAY
     payload = df.columns
+    units = F.when(F.abs(amount_col) >= LARGE_UNIT, F.rint(F.col(amount_col) / LARGE_UNIT)).otherwise(0.0)
+    amounts = [
+        (F.col(amount_col) - units * LARGE_UNIT).try_cast(AMOUNT_DECIMAL).alias("__amt"),
+        units.try_cast(LARGE_DECIMAL).alias("__big"),
+    ]
     enters = df.select(
         *payload,
         F.col(order_col).alias("__seq"),
         _micros(ts_col).alias("__t"),
         F.lit(1).alias("__enter"),
-        F.col(amount_col).try_cast(AMOUNT_DECIMAL).alias("__amt"),
+        *amounts,
     )
     exits = df.select(
         *keys,
         F.col(order_col).alias("__seq"),
         (_micros(ts_col) + F.lit(window_micros)).alias("__t"),
         F.lit(0).alias("__enter"),
-        F.col(amount_col).try_cast(AMOUNT_DECIMAL).alias("__amt"),
+        *amounts,
     )
     events = enters.unionByName(exits, allowMissingColumns=True).withColumn(
         "__bucket", F.floor(F.col("__t") / F.lit(bucket_micros))
@@ -70,17 +80,15 @@ def add_velocity(
     per_bucket = events.groupBy(*part).agg(
         F.sum("__enter").alias("__b_in"),
         F.sum(F.lit(1) - F.col("__enter")).alias("__b_out"),
-        F.sum(F.when(F.col("__enter") == 1, F.col("__amt"))).alias("__b_in_amt"),
-        F.sum(F.when(F.col("__enter") == 0, F.col("__amt"))).alias("__b_out_amt"),
+        # What entered minus what left.
+        *[F.sum(F.when(F.col("__enter") == 1, F.col(c)).otherwise(-F.col(c))).alias(f"__b{c}") for c in AMOUNT_PARTS],
     )
     earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    zero = F.lit(0).cast(AMOUNT_DECIMAL)
     offsets = per_bucket.select(
         *part,
         F.coalesce(F.sum("__b_in").over(earlier), F.lit(0)).alias("__o_in"),
         F.coalesce(F.sum("__b_out").over(earlier), F.lit(0)).alias("__o_out"),
-        F.coalesce(F.sum("__b_in_amt").over(earlier), zero).cast(AMOUNT_DECIMAL).alias("__o_in_amt"),
-        F.coalesce(F.sum("__b_out_amt").over(earlier), zero).cast(AMOUNT_DECIMAL).alias("__o_out_amt"),
+        *[F.coalesce(F.sum(f"__b{c}").over(earlier), F.lit(0)).cast(t).alias(f"__o{c}") for c, t in AMOUNT_PARTS.items()],
     )
 
     # Inside a bucket: exits at a time come before entries at that time, and
@@ -96,15 +104,18 @@ def add_velocity(
         "__enter",
         F.sum("__enter").over(running).alias("__r_in"),
         F.sum(F.lit(1) - F.col("__enter")).over(running).alias("__r_out"),
-        F.sum(F.when(F.col("__enter") == 1, F.col("__amt")).otherwise(zero)).over(running).alias("__r_in_amt"),
-        F.sum(F.when(F.col("__enter") == 0, F.col("__amt")).otherwise(zero)).over(running).alias("__r_out_amt"),
+        *[
+            F.sum(F.when(F.col("__enter") == 1, F.col(c)).otherwise(-F.col(c))).over(running).alias(f"__r{c}")
+            for c in AMOUNT_PARTS
+        ],
     ).where(F.col("__enter") == 1)
 
     joined = within.join(offsets, part, "inner")
     count = (F.col("__o_in") + F.col("__r_in")) - (F.col("__o_out") + F.col("__r_out"))
-    spend = (F.col("__o_in_amt") + F.col("__r_in_amt")) - (F.col("__o_out_amt") + F.col("__r_out_amt"))
+    rest, large = ((F.col(f"__o{c}") + F.col(f"__r{c}")).cast("double") for c in AMOUNT_PARTS)
+    spend = rest + large * LARGE_UNIT
     return joined.select(
         *payload,
         count.cast("bigint").alias("rolling_tx_count_7d"),
-        spend.cast("double").alias("rolling_spend_7d"),
+        spend.alias("rolling_spend_7d"),
     )

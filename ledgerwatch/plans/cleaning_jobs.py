@@ -281,7 +281,7 @@ def dedup_first_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered more than once, how often, which line was kept, and whether copies differ."""
     feed = read_feed(spark, tables_dir)
-    complete = feed.where(_raw_core_present())
+    complete = feed.where(_raw_core_present()).withColumn("transactionid", empty_to_null("transactionid"))
     business = F.struct(*BUSINESS_COLUMNS)
     grouped = complete.groupBy("transactionid").agg(
         F.count(F.lit(1)).alias("copies"),

@@ -154,6 +154,25 @@ def _velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_velocity_peaks(rows: DataFrame) -> DataFrame:
+    """Per account its largest seven-day count and spend, each with the date it was reached.
+
+    Of several rows at the peak the earliest date counts; spends equal to the cent are equal.
+    """
+    earliest = -F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', transactiondate)")
+    return rows.groupBy("accountid").agg(
+        F.max("rolling_tx_count_7d").alias("peak_count"),
+        F.max_by("transactiondate", F.struct("rolling_tx_count_7d", earliest)).alias("peak_count_at"),
+        F.max("rolling_spend_7d").alias("peak_spend"),
+        F.max_by("transactiondate", F.struct(F.round("rolling_spend_7d", 2), earliest)).alias("peak_spend_at"),
+    )
+
+
+def account_velocity_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each account was busiest and spent most, to explain velocity-driven scores."""
+    return account_velocity_peaks(_velocity(spark, tables_dir))
+
+
 def build_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fourteen unscaled features per cleaned transaction with all present."""
     return features_of(spark, tables_dir).rows.select(*BUILD_FEATURES_COLUMNS)

@@ -217,12 +217,16 @@ def clean_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def upload_cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid upload: data lines, core drops, duplicates removed and rows left."""
-    lines = materialize(upload_lines(read_uploads(spark, tables_dir)), "upload-lines")
+    uploads = read_uploads(spark, tables_dir)
+    lines = materialize(upload_lines(uploads), "upload-lines")
     complete, cleaned = clean_uploads(lines)
+    valid = validation(uploads).where("valid").select("upload_id")
     raw = lines.groupBy("upload_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     comp = complete.groupBy("upload_id").agg(F.count(F.lit(1)).alias("__complete"))
     left = cleaned.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows_left"))
-    out = raw.join(comp, "upload_id", "left").join(left, "upload_id", "left").fillna(0, ["__complete", "rows_left"])
+    # A valid file can hold a header and no line.
+    counts = valid.join(raw, "upload_id", "left").join(comp, "upload_id", "left").join(left, "upload_id", "left")
+    out = counts.fillna(0, ["raw_rows", "__complete", "rows_left"])
     return out.select(
         "upload_id",
         "raw_rows",

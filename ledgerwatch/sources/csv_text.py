@@ -26,7 +26,7 @@ FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 def file_lines(text: Column) -> Column:
     """The lines of a file's text: BOM dropped, final line end ignored."""
     body = F.regexp_replace(text, r"^\x{FEFF}", "")
-    body = F.regexp_replace(body, r"\r?\n$", "")
+    body = F.regexp_replace(body, r"\r?\n\z", "")
     return F.split(body, r"\r?\n")
 
 
