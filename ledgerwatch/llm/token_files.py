@@ -65,7 +65,7 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFram
                 if new:
                     if len(known) + len(new) > REMEMBERED:
                         known, new = {}, list({*words})
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)))
+                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
                 out.append(b"".join([known[w] for w in words]) + end)
             return [pa.array(out, pa.binary())]
 
