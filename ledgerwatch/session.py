@@ -46,10 +46,11 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any.
 
-    The folder is the same for every session, unlike Spark's own checkpoint folder,
-    which is a new one below it for each application.
+    The folder that the settings name is the same for every session. A session
+    without the setting can still have a checkpoint folder of its own, which
+    Spark names anew for each application.
     """
-    named = spark.conf.get(CHECKPOINT_CONF, None)
+    named = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     return named.rstrip("/") if named else None
 
 
