@@ -36,6 +36,8 @@ SKETCH_LONGS = 8
 #: Blocks of a sketch that are joined on. Linked texts agree in over a third of all blocks,
 #: so that the most different ones share none of so many once in 30 million times.
 ENOUGH_BLOCKS = 40
+#: 64-bit words of the broadcast filter that spares documents without a candidate the shuffle.
+FILTER_LONGS = 1 << 18
 
 PROFILE = "id long, n_shingles long, digest long, sketch array<long>, keys array<long>"
 
@@ -82,6 +84,11 @@ def _longs(values: np.ndarray, sizes: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values.view(np.int64)))
 
 
+def _digest(shingles: np.ndarray) -> np.uint64:
+    """A hash of the whole set."""
+    return np.bitwise_xor.reduce(mixed(shingles ^ np.uint64(len(shingles)))) if len(shingles) else np.uint64(0)
+
+
 def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document (id, text): the size and digest of its shingle set, sketch and block keys."""
 
@@ -100,7 +107,7 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         if 100 * n >= percent * bands[band][1]:
                             own += _block_keys(shingles, band + 1, bands[band + 1][2])
                     counts.append(len(shingles))
-                    digests.append(np.bitwise_xor.reduce(mixed(shingles ^ np.uint64(len(shingles)))) if len(shingles) else np.uint64(0))
+                    digests.append(_digest(shingles))
                     sketches.append(_short_sketch(shingles))
                     keys += own
                     n_keys.append(sum(map(len, own)))
@@ -118,17 +125,41 @@ def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(profile, PROFILE)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document (id, text) its sorted shingle hashes."""
+def _chosen_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts of the documents whose id is in ``ids``.
+
+    A bit for every id, in a filter of fixed size, drops most other documents
+    where they are read. The join after it is exact whatever the filter lets through.
+    """
+    word, bit = f"pmod(shiftright(xxhash64(id), 6), {FILTER_LONGS})", "cast(pmod(xxhash64(id), 64) as int)"
+    bits = ids.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    likely = docs.withColumn("word", F.expr(word)).join(F.broadcast(bits), "word").where(f"getbit(bits, {bit}) = 1")
+    return likely.select("id", "text").join(ids, "id", "left_semi").select("text")
+
+
+def _sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The sorted shingle hashes (digest, shingles) of all texts in pairs of different sets.
+
+    Equal sets are cut from one document only. A set can still occur twice where
+    rows with one id are spread over tasks.
+    """
+    ends = F.explode(F.array(*(F.struct(F.col(f"{s}_digest").alias("digest"), F.col(s).alias("id")) for s in "ab")))
+    chosen = pairs.where("a_digest != b_digest").select(ends.alias("end")).groupBy("end.digest").agg(F.min("end.id").alias("id"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
-            for words in words_of(batch.column(1)):
-                sets = list(shingle_sets(words, size))
-                ids = batch.column(0).slice(words.first_row, len(sets))
-                yield pa.RecordBatch.from_arrays([ids, _longs(np.concatenate(sets), [len(s) for s in sets])], ["id", "shingles"])
+            for words in words_of(batch.column(0)):
+                new = {}
+                for shingles in shingle_sets(words, size):
+                    if (digest := int(_digest(shingles).view(np.int64))) not in seen:
+                        seen.add(digest)
+                        new[digest] = shingles
+                if new:
+                    yield pa.RecordBatch.from_arrays([pa.array([*new], pa.int64()), _longs(np.concatenate([*new.values()]), [*map(len, new.values())])], ["digest", "shingles"])
 
-    return docs.mapInArrow(cut, "id long, shingles array<long>")
+    texts = _chosen_texts(docs, materialize(chosen.select("id").distinct(), "chosen"))
+    return materialize(texts.mapInArrow(cut, "digest long, shingles array<long>"), "shingles")
 
 
 def _distance() -> F.Column:
@@ -148,17 +179,17 @@ def _side(df: DataFrame, side: str) -> DataFrame:
     return df.select(*(F.col(c).alias(names.get(c, c)) for c in df.columns if c != "keys"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (with both sides' sizes and digests) whose shingle sets are near enough."""
-    pairs = materialize(pairs.select("a", "b", "a_n", "b_n", "a_digest", "b_digest"), "candidates")
-    same = (F.col("a_digest") == F.col("b_digest")) & (F.col("a_n") == F.col("b_n"))
-    open_pairs = pairs.where(~same).select("a", "b")
-    involved = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(_sets(docs.join(involved, "id", "left_semi").select("id", "text"), size), "shingles")
-    both = open_pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, a_digest, b_digest) whose shingle sets are near enough.
+
+    Every two different sets are compared once, however many documents have them.
+    """
+    texts = pairs.where("a_digest != b_digest").select("a_digest", "b_digest").distinct()
+    both = texts.join(sets.toDF("a_digest", "of_a"), "a_digest").join(sets.toDF("b_digest", "of_b"), "b_digest")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    near = both.where(shared * 100 >= (F.size("of_a") + F.size("of_b") - shared) * percent)
-    return pairs.where(same).select("a", "b").unionByName(near.select("a", "b"))
+    near = both.where(shared * 100 >= (F.size("of_a") + F.size("of_b") - shared) * percent).select("a_digest", "b_digest")
+    different = pairs.join(materialize(near, "near-sets"), ["a_digest", "b_digest"], "left_semi")
+    return pairs.where("a_digest = b_digest").select("a", "b").unionByName(different.select("a", "b"))
 
 
 def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -186,7 +217,8 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
     shared = materialize(shared, "buckets")
     stars = shared.where("centre < id").groupBy("id").agg(F.min("centre").alias("a")).withColumnRenamed("id", "b")
     first = stars.join(_side(table, "a"), "a").join(_side(table, "b"), "b").where(_possible(percent))
-    links = materialize(_confirmed(first, docs, size, percent), "links")
+    first = materialize(first.select("a", "b", "a_digest", "b_digest"), "candidates")
+    links = materialize(_confirmed(first, _sets(first, docs, size), percent), "links")
     parts = connected_components(links)
 
     # Documents of one bucket in different components: every such pair that may link.
@@ -201,14 +233,18 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
     split = materialize(split, "open-buckets")
     left, right = _side(split, "a"), _side(split, "b")
     across = left.join(right, "key").where("a_part < b_part").where(_possible(percent))
-    across = materialize(across.select("a", "b", "a_n", "b_n", "a_digest", "b_digest", "a_part", "b_part", _distance().alias("distance")).distinct(), "open-pairs")
+    apart = _distance() / (F.col("a_n") + F.col("b_n"))
+    across = materialize(across.select("a", "b", "a_digest", "b_digest", "a_part", "b_part", apart.alias("apart")).distinct(), "open-pairs")
+    sets = _sets(across, docs, size)
     # The nearest pair of two components usually joins them, and spares all their other pairs.
-    nearest = across.groupBy("a_part", "b_part").agg(F.min_by(F.struct("a", "b", "a_n", "b_n", "a_digest", "b_digest"), F.col("distance") / (F.col("a_n") + F.col("b_n"))).alias("pair"))
-    links = materialize(links.unionByName(_confirmed(nearest.select("pair.*"), docs, size, percent)), "links")
+    nearest = across.groupBy("a_part", "b_part").agg(F.min_by(F.struct("a", "b", "a_digest", "b_digest"), "apart").alias("pair"))
+    nearest = materialize(nearest.select("pair.*"), "candidates")
+    links = materialize(links.unionByName(_confirmed(nearest, sets, percent)), "links")
     parts = connected_components(links)
     for end in ("a", "b"):
         across = across.join(parts.toDF(end, f"{end}_now"), end, "left").withColumn(f"{end}_now", F.coalesce(f"{end}_now", end))
-    parts = connected_components(links.unionByName(_confirmed(across.where("a_now != b_now"), docs, size, percent)))
+    rest = materialize(across.where("a_now != b_now").select("a", "b", "a_digest", "b_digest"), "candidates")
+    parts = connected_components(links.unionByName(_confirmed(rest, sets, percent)))
     return table.select("id", "n_shingles").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
