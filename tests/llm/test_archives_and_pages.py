@@ -43,6 +43,21 @@ def test_marked_articles_are_kept_whole_and_the_rest_is_not():
     assert [t for zone, t in blocks_of(page) if zone == "main"] == ["A & B", "one two three", "last"]
 
 
+def test_frames_around_an_article_do_not_hide_it():
+    story = "<p>the story</p>"
+    for page in (
+        f"<form><div>log in</div><article>{story}</article></form>",
+        f"<form><nav>menu</nav><main>{story}</main></form>",
+        f"<html class='no-cookies'><body class='right-sidebar'><article class='post has-comments'>{story}</article></body></html>",
+        f"<div class='with-sidebar' data-id='menu'><article>{story}<div class='cookie-banner'>ok</div></article></div>",
+        f"<div class='widget'><main>{story}</main></div>",
+        f"<main>{story}<form>search</form><div id='comments'><article>me too</article></div></main>",
+    ):
+        assert [t for zone, t in blocks_of(page) if zone == "main"] == ["the story"]
+    assert blocks_of(f"<body class='ad'><form><nav>menu</nav>{story}</form><div>end</div></body>") == [("other", "menu"), ("open", "the story"), ("open", "end")]
+    assert blocks_of(f"{story}<form>search</form>") == [("open", "the story"), ("other", "search")]
+
+
 def test_text_that_a_host_repeats_is_removed_where_no_markup_tells(spark):
     notice = "this very same line of words stands on every single page here"
     rows = [(i, f"http://h.example/{i}", f"<body><div>{notice}</div><p>story number {i} is about things that only page {i} tells</p><div>{notice} {i} more</div>") for i in range(3)]
