@@ -67,6 +67,21 @@ def test_text_that_a_host_repeats_is_removed_where_no_markup_tells(spark):
     assert found == {i: f"story number {i} is about things that only page {i} tells\n{i} more" for i in range(3)} | {7: notice, 8: "", 9: notice}
 
 
+def test_copied_pages_and_quotes_keep_their_text(spark):
+    story, quote = "one long story that the host serves under more than one address", "a passage of more than eight words that two pages quote"
+    menu = "home news sport weather money travel culture more"
+    rows = [(i, f"http://h.example/{i}", f"<p>{menu}</p><p>{story}</p>") for i in range(4)]
+    rows += [(i, f"http://h.example/{i}", f"<p>{menu}</p><h2>Summary</h2><p>{quote}</p><p>page {i}</p>") for i in (4, 5)]
+    # On a large host, three pages with one passage are few.
+    rows += [(i, f"http://big.example/{i}", f"<p>{menu}</p><p>{quote if i < 103 else 'nothing'} {i}</p>") for i in range(100, 140)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == (
+        {i: story for i in range(4)}
+        | {i: f"Summary\n{quote}\npage {i}" for i in (4, 5)}
+        | {i: f"{quote if i < 103 else 'nothing'} {i}" for i in range(100, 140)}
+    )
+
+
 def test_no_pages(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert main_text(none).count() == 0
