@@ -81,11 +81,13 @@ def _parsed(data: bytes, at: int) -> tuple[int, dict]:
     """(end, fields) of the record at ``at``; raises ``ValueError`` with the failed check."""
     if not re.compile(rb"WARC/1\.\d\r\n").match(data, at):
         raise ValueError("no version line")
-    head_end = data.find(b"\r\n\r\n", at, at + 65536)
-    if head_end < 0:
+    # A header can have any length. Stopping at the next version line keeps the search linear in damaged archives.
+    stop = re.compile(rb"\r\n\r\n|WARC/1\.\d\r\n(?!\r\n)").search(data, at + 1)
+    if not stop:
         raise ValueError("header without an end")
-    if re.compile(rb"WARC/1\.\d\r\n").search(data, at + 1, head_end):
+    if stop[0] != b"\r\n\r\n":
         raise ValueError("header runs into the next record")
+    head_end = stop.start()
     lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
     size = head.get("content-length", "")

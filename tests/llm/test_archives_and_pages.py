@@ -37,6 +37,13 @@ def test_archives_come_back_whole_with_revisits(spark, tmp_path):
     ]
 
 
+def test_a_record_with_a_very_long_url_comes_back(spark, tmp_path):
+    url = "data:text/plain," + "x" * 200_000
+    write_archives(spark.createDataFrame([(1, url, "long"), (2, "http://a/", "short")], "page_id long, url string, html string"), f"{tmp_path}/new")
+    found = read_archives(spark, f"{tmp_path}/new").collect()
+    assert {(r.kind, r.target_uri, r.payload.decode()) for r in found} == {("record", url, "long"), ("record", "http://a/", "short")}
+
+
 def test_marked_articles_are_kept_whole_and_the_rest_is_not():
     page = """<html><head><title>t</title></head><body><nav>menu</nav><article><h1>A &amp; B</h1><header>no</header>
         <p>one <b>two<br>three<p class="ad">buy</p><script>"</p>"</script><div id="comments"><p>me too</p></div>last</article><footer>f</footer>"""
