@@ -31,6 +31,9 @@ ROUNDS = 3
 #: Longest piece, and longest part of a word that is cut as one, in bytes.
 PIECE_BYTES = 8
 WORD_BYTES = 32
+#: Strangeness from which a text is in none of the learned languages. Noisy texts in a learned
+#: language stay below it; texts in a language that was not learned mostly reach two.
+FOREIGN = 1.75
 #: Words whose scores a task keeps.
 CACHED_WORDS = 400_000
 UNDETERMINED = "und"
@@ -50,11 +53,15 @@ def read_pieces(path: str) -> list[bytes]:
 
 @dataclass
 class PieceModel:
-    """Piece probabilities: one row per piece in the order of ``hashes``, one column per language."""
+    """Piece probabilities: one row per piece in the order of ``hashes``, one column per language.
+
+    ``usual`` is the mean log probability of a byte in the documents of each language.
+    """
 
     languages: list[str]
     hashes: np.ndarray
     probabilities: np.ndarray
+    usual: np.ndarray | None = None
 
 
 def piece_hashes(pieces: list[bytes]) -> np.ndarray:
@@ -172,11 +179,41 @@ def fit_language_model(docs: DataFrame, vocabulary: str, documents: int = TRAINI
         counts = np.full_like(model.probabilities, 0.01)
         counts[sums.piece, sums.language] += np.round(sums.times, 6)
         model = PieceModel(languages, hashes, counts / counts.sum(0))
+    model.usual = _usual(counted, model)
     return model
 
 
+def _usual(counted: DataFrame, model: PieceModel) -> np.ndarray:
+    """The mean log probability of a byte in the counted words (lang, word, times) of each language."""
+    shared = counted.sparkSession.sparkContext.broadcast(model)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now = shared.value
+        sums = np.zeros((2, len(now.languages)))
+        for batch in batches:
+            if batch.num_rows:
+                words, times = batch.column(1).to_pylist(), batch.column(2).to_numpy()
+                column = np.array([now.languages.index(name) for name in batch.column(0).to_pylist()])
+                own = word_scores(words, now)[np.arange(len(words)), column]
+                np.add.at(sums, (0, column), own * times)
+                np.add.at(sums, (1, column), [(len(w) + 1) * n for w, n in zip(words, times)])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(now.languages)), pa.int64()), pa.array(sums[0]), pa.array(sums[1])], ["language", "total", "bytes"])
+
+    usual = np.full(len(model.languages), -1.0)
+    found = counted.mapInArrow(add, "language long, total double, bytes double").groupBy("language").agg(F.sum("total").alias("total"), F.sum("bytes").alias("bytes"))
+    for row in found.where("bytes > 0").collect():
+        usual[row.language] = round(row.total / row.bytes, 6)
+    return usual
+
+
 def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the predicted language's probability, to every document.
+    """Add ``lang_pred``, ``score`` and ``strangeness`` to every document.
+
+    ``score`` is the predicted language's probability among the learned ones. So it is
+    near 1 for most long texts, also in other languages. ``strangeness`` tells those:
+    it is the mean log probability of the text's bytes, divided by the usual one of the
+    predicted language. It is about 1 for ordinary texts, and null without a prediction
+    or if the model does not know what is usual.
 
     Only the text is looked at, without regard to the case of A to Z. Null texts and
     texts without a letter get ``und`` and 0, and so does everything if the model
@@ -190,7 +227,7 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             nonlocal known, scores
-            languages, sure = [], []
+            languages, sure, strange = [], [], []
             for words in words_of(batch.column("text"), NOT_LETTERS):
                 n_rows = len(words.offsets) - 1
                 hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
@@ -210,16 +247,20 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
                 likely = np.exp(total - total.max(1, keepdims=True))
                 best = likely.argmax(1)
                 share = likely.max(1) / likely.sum(1)
+                n_bytes = np.bincount(row, words.ends - words.starts + 1, n_rows)
+                usual = now.usual if now.usual is not None and len(now.usual) else np.full(total.shape[1], np.nan)
+                odd = total[np.arange(n_rows), best] / np.maximum(n_bytes, 1) / usual[best]
                 texts = batch.column("text").slice(words.first_row, n_rows)
-                for text, k, p in zip(texts, best, share):
+                for text, k, p, x in zip(texts, best, share, odd):
                     letters = now.languages and any(map(str.isalpha, text.as_py() or ""))
                     languages.append(now.languages[k] if letters else UNDETERMINED)
                     sure.append(float(p) if letters else 0.0)
-            return [pa.array(languages, pa.string()), pa.array(sure, pa.float64())]
+                    strange.append(float(x) if letters and x == x else None)
+            return [pa.array(languages, pa.string()), pa.array(sure, pa.float64()), pa.array(strange, pa.float64())]
 
         return compute
 
-    return add_columns(docs, [StructField("lang_pred", StringType()), StructField("score", DoubleType())], start)
+    return add_columns(docs, [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("strangeness", DoubleType())], start)
 
 
 def _held_out() -> F.Column:
@@ -243,6 +284,9 @@ def language_report(spark: SparkSession, tables: str, vocabulary: str | None = N
 
 
 def documents_with_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents in a known language, told with a probability of a half or more."""
+    """The documents in a known language, told with a probability of a half or more.
+
+    Texts far less probable than is usual in their language are in one that was not learned.
+    """
     model = _fitted(docs, None)
-    return keep_rows(docs, lambda plain: identify_language(plain, model), f"lang_pred != '{UNDETERMINED}' and score >= 0.5")
+    return keep_rows(docs, lambda plain: identify_language(plain, model), f"lang_pred != '{UNDETERMINED}' and score >= 0.5 and strangeness < {FOREIGN}")

@@ -1,7 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerwatch.llm.boosted_trees import fit
-from ledgerwatch.llm.language import PieceModel, identify_language, language_report, piece_hashes, word_scores
+from ledgerwatch.llm.language import PieceModel, documents_with_language, identify_language, language_report, piece_hashes, word_scores
 from ledgerwatch.llm.quality import FEATURES, fit_quality_model, good_documents, judge_quality, quality_report
 
 
@@ -67,3 +68,10 @@ def test_texts_without_letters_are_undetermined(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "12 €!", 5), (4, "x" * 100_000, 5)]
     found = identify_language(spark.createDataFrame(rows, "doc_id long, text string, score long"), model).collect()
     assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0)] * 3 + [("aa", 0.5)]
+
+
+def test_documents_in_a_language_that_was_not_learned_are_left_out(spark, tables_root):
+    docs = spark.read.parquet(f"{tables_root}/sf0.01/documents.parquet").where("size(split(text, ' ')) >= 50")
+    docs = docs.withColumn("own", F.col("lang")).withColumn("lang", F.expr("nullif(lang, 'fr')"))
+    kept = {r.own: r["count"] for r in documents_with_language(spark, docs, "").groupBy("own").count().collect()}
+    assert kept == {r.own: r["count"] for r in docs.where("own != 'fr'").groupBy("own").count().collect()}
