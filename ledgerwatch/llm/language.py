@@ -28,8 +28,7 @@ VOCABULARY = "piece_bpe_32k.model"
 #: Labelled documents per language that the probabilities are fitted to, about, at most.
 TRAINING_DOCUMENTS = 4_000
 ROUNDS = 3
-#: Longest piece, and longest part of a word that is cut as one, in bytes.
-PIECE_BYTES = 8
+#: Longest part of a word that is cut as one, in bytes.
 WORD_BYTES = 32
 #: Strangeness from which a text is in none of the learned languages. Noisy texts in a learned
 #: language stay below it; texts in a language that was not learned mostly reach two.
@@ -48,7 +47,7 @@ def read_pieces(path: str) -> list[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ordinary = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
     pieces = {model.id_to_piece(i).replace("▁", " ").lower().encode() for i in ordinary}
-    return sorted({p for p in pieces if len(p) <= PIECE_BYTES and b" " not in p[1:]} | {bytes([b]) for b in range(256)})
+    return sorted({p for p in pieces if b" " not in p[1:]} | {bytes([b]) for b in range(256)})
 
 
 @dataclass
@@ -82,7 +81,7 @@ def _arcs(matrix: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> Iterat
     for end in range(1, matrix.shape[1] + 1):
         live = int(np.searchsorted(-lengths, -end, "right"))
         h = np.zeros(live, np.uint64)
-        for start in range(end - 1, max(-1, end - 1 - PIECE_BYTES), -1):
+        for start in range(end - 1, -1, -1):
             h = h * _STEP + _CODES[matrix[:live, start]]
             at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
             has = np.flatnonzero(hashes[at] == h)
@@ -99,32 +98,39 @@ def _as_matrix(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.frombuffer(joined, np.uint8).reshape(len(words), width), lengths[order]
 
 
-def word_scores(words: list[bytes], model: PieceModel) -> np.ndarray:
-    """The log probability of every word (a row) in every language (a column).
+def _parts(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+    """(words, parts): the parts that the words are cut into, and the position of each part's word.
 
     Words over 32 bytes count as several, so that no probability gets too small.
     """
     parts = [(i, w[k : k + WORD_BYTES]) for i, w in enumerate(words) for k in range(0, len(w), WORD_BYTES)]
-    order, matrix, lengths = _as_matrix([p for _, p in parts])
+    return np.array([i for i, _ in parts]), [p for _, p in parts]
+
+
+def word_scores(words: list[bytes], model: PieceModel) -> np.ndarray:
+    """The log probability of every word (a row) in every language (a column)."""
+    owner, parts = _parts(words)
+    order, matrix, lengths = _as_matrix(parts)
     forward = np.zeros((matrix.shape[1] + 1, len(parts), len(model.languages)))
     forward[0] = 1
     for start, end, rows, pieces in _arcs(matrix, lengths, model.hashes):
         forward[end, rows] += forward[start, rows] * model.probabilities[pieces]
     scores = np.zeros((len(words), len(model.languages)))
-    np.add.at(scores, np.array([i for i, _ in parts])[order], np.log(forward[lengths, np.arange(len(parts))]))
+    np.add.at(scores, owner[order], np.log(forward[lengths, np.arange(len(parts))]))
     return scores
 
 
 def expected_counts(words: list[bytes], times: np.ndarray, hashes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     """How often each piece is used in the words, over all segmentations by their probability."""
-    order, matrix, lengths = _as_matrix([w[:WORD_BYTES] for w in words])
+    owner, parts = _parts(words)
+    order, matrix, lengths = _as_matrix(parts)
     arcs = list(_arcs(matrix, lengths, hashes))
-    forward, backward = np.zeros((2, matrix.shape[1] + 1, len(words)))
+    forward, backward = np.zeros((2, matrix.shape[1] + 1, len(parts)))
     forward[0] = 1
     for start, end, rows, pieces in arcs:
         forward[end, rows] += forward[start, rows] * probabilities[pieces]
-    total = forward[lengths, np.arange(len(words))]
-    backward[lengths, np.arange(len(words))] = times[order] / total
+    total = forward[lengths, np.arange(len(parts))]
+    backward[lengths, np.arange(len(parts))] = times[owner[order]] / total
     counts = np.zeros(len(hashes))
     for start, end, rows, pieces in reversed(arcs):
         onward = backward[end, rows] * probabilities[pieces]

@@ -1,8 +1,10 @@
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.boosted_trees import fit
-from ledgerwatch.llm.language import PieceModel, documents_with_language, identify_language, language_report, piece_hashes, word_scores
+from ledgerwatch.llm.language import VOCABULARY, PieceModel, documents_with_language, expected_counts, identify_language, language_report, piece_hashes, read_pieces, word_scores
 from ledgerwatch.llm.quality import FEATURES, fit_quality_model, good_documents, judge_quality, quality_report
 
 
@@ -75,3 +77,15 @@ def test_documents_in_a_language_that_was_not_learned_are_left_out(spark, tables
     docs = docs.withColumn("own", F.col("lang")).withColumn("lang", F.expr("nullif(lang, 'fr')"))
     kept = {r.own: r["count"] for r in documents_with_language(spark, docs, "").groupBy("own").count().collect()}
     assert kept == {r.own: r["count"] for r in docs.where("own != 'fr'").groupBy("own").count().collect()}
+
+
+def test_long_pieces_and_all_parts_of_long_words_count():
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    hashes = piece_hashes(pieces)
+    order = np.argsort(hashes)
+    word = b"associated" + b"x" * 90
+    counts = expected_counts([b"associated", word], np.array([2.0, 1.0]), hashes[order], np.full(len(hashes), 1 / len(hashes)))
+    used = dict(zip([pieces[i] for i in order], counts))
+    assert used[b" associated"] > 2.9
+    # The long word is cut into four parts, each after a space of its own.
+    assert np.isclose(sum(len(p) * n for p, n in used.items()), 2 * 11 + 104)
