@@ -31,7 +31,10 @@ REMEMBERED = 400_000
 
 
 class PieceTransducer:
-    """Compiled from a byte-pair model file with byte fallback and identity normalisation."""
+    """Compiled from a byte-pair model file with byte fallback and identity normalisation.
+
+    Other models, and those with user-defined pieces, raise a ``ValueError``.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -41,6 +44,8 @@ class PieceTransducer:
             raise ValueError(f"{path}: only byte-pair models with byte fallback and identity normalisation can be compiled")
         self.prefix = " " if rules.add_dummy_prefix else ""
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
+        if any(p.type == kinds.USER_DEFINED for p in proto.pieces):
+            raise ValueError(f"{path}: user-defined pieces can't be compiled")
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
         self.ranks = {p.piece: -p.score for p in proto.pieces if p.type == kinds.NORMAL}
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}

@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm.entropy_coding import FrequencyTable, decode, encode
@@ -30,6 +31,12 @@ def test_other_models_are_refused(tmp_path):
     (tmp_path / "empty.model").write_bytes(b"")
     with pytest.raises(ValueError, match="byte-pair"):
         PieceTransducer(str(tmp_path / "empty.model"))
+    with open(os.path.join(folder(), MODEL), "rb") as file:
+        proto = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+    proto.pieces.add(piece="<tag>", score=0, type=sentencepiece_model_pb2.ModelProto.SentencePiece.USER_DEFINED)
+    (tmp_path / "tags.model").write_bytes(proto.SerializeToString())
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceTransducer(str(tmp_path / "tags.model"))
 
 
 @pytest.mark.parametrize("size", [0, 1, 511, 513, 300_000])
