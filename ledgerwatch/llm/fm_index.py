@@ -53,7 +53,8 @@ class WordIndex:
 
     def codes(self, words: list[str]) -> np.ndarray:
         """Symbols of words as rows, filled up with 0, the delimiter; -1 is a letter that no word has."""
-        points = np.frombuffer("".join(w.ljust(max(map(len, words)), "\0") for w in words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
+        longest = max(map(len, words))
+        points = np.frombuffer("".join(w.ljust(longest, "\0") for w in words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
         place = np.minimum(np.searchsorted(self.alphabet, points), len(self.alphabet) - 1)
         return np.where(points == 0, 0, np.where(self.alphabet[place] == points, place + 1, -1))
 

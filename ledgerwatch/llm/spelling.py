@@ -26,14 +26,16 @@ LEAST_TIMES = 5
 #: How many times as frequent as a variant its form is, at least.
 LEAST_RATIO = 5
 #: Words in one index, about.
-INDEX_WORDS = 4000
+INDEX_WORDS = 16_000
 
 
 def word_counts(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_times: int = LEAST_TIMES) -> DataFrame:
     """(word, n) of all words in the texts with enough letters and occurrences; only A to Z is lower-cased."""
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = docs.select(F.explode(F.split(lower, NOT_LETTERS)).alias("word")).where(F.length("word") >= least_letters)
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_times)
+    runs = docs.select(F.explode(F.split("text", NOT_LETTERS)).alias("run")).where(F.length("run") >= least_letters)
+    # Counting first leaves few runs to lower-case.
+    runs = runs.groupBy("run").agg(F.count("*").alias("n"))
+    lower = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    return runs.groupBy(lower.alias("word")).agg(F.sum("n").alias("n")).where(F.col("n") >= least_times)
 
 
 def near_words(counts: DataFrame, index_words: int = INDEX_WORDS) -> DataFrame:
