@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import reports as R
 from ledgerwatch.plans.detection_jobs import results_of
 from ledgerwatch.plans.feature_jobs import FEATURES_CTE
 from ledgerwatch.session import materialize
+from ledgerwatch.sources.saved_tables import load_tables, name_for, save_tables
 
 # Daily spend does not depend on the forest: every feature row is a result row.
 DAILY_SPEND_SQL = FEATURES_CTE + """
@@ -111,7 +113,11 @@ def report_bundle(results: DataFrame) -> ReportBundle:
     """Every chart table of the reporting script, over one result set."""
     if results is None:
         raise ValueError("a results table is required")
-    shared = materialize(results, "results")
+    return stored_report_bundle(materialize(results, "results"))
+
+
+def stored_report_bundle(shared: DataFrame) -> ReportBundle:
+    """``report_bundle`` over results that are stored already."""
     return ReportBundle(
         {
             "daily_spend": R.daily_spend(shared),
@@ -141,6 +147,40 @@ def dashboard_bundle(results: DataFrame) -> ReportBundle:
     )
 
 
+def _transactions(report: DataFrame) -> Column | None:
+    """How many result rows a report counts, where it counts any."""
+    if "n" in report.columns:
+        return F.sum("n")
+    if "hour_bin" in report.columns:
+        return F.sum(sum((F.col(day) for day in R.WEEKDAY_COLUMNS), F.lit(0)))
+    return F.count("*") if "risk_level" in report.columns else None
+
+
+def report_saved(spark: SparkSession, name: str) -> DataFrame:
+    """Build and save every report from the results saved under ``name``, without detecting again.
+
+    Returns each report's row count and the number of result rows that it counts. The
+    reports are saved together under the same name with ``/reports`` behind it. Fails
+    with ``NothingSavedError`` if there are no results.
+    """
+    bundle = stored_report_bundle(load_tables(spark, name, ["results"])["results"])
+    save_tables(spark, f"{name}/reports", bundle.tables)
+    reports = load_tables(spark, f"{name}/reports", list(bundle.tables))
+    rows = []
+    for report, table in reports.items():
+        counted = _transactions(table)
+        total = table.agg(F.count("*"), F.lit(None) if counted is None else F.coalesce(counted, F.lit(0))).first()
+        rows.append((report, *total))
+    return spark.createDataFrame(rows, "report string, rows long, transactions long")
+
+
+def report_saved_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the default results under a known name, then report from that name alone."""
+    name = name_for(tables_dir, "results")
+    save_tables(spark, name, {"results": results_of(spark, tables_dir)})
+    return report_saved(spark, name)
+
+
 def report_bundle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every report table built from one result set."""
     return report_bundle(results_of(spark, tables_dir)).counts(spark)

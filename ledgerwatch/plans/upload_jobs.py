@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerwatch.functions.parsing import MISSING_TOKENS
 from ledgerwatch.operators.accounts import attach_account_stats
@@ -22,11 +23,13 @@ from ledgerwatch.schema import (
     FEATURE_COLUMNS,
     FEED_COLUMNS,
     REQUIRED_COLUMNS,
+    REVIEW_LEVELS,
     RISK_LEVELS,
 )
-from ledgerwatch.session import materialize
+from ledgerwatch.session import materialize, stage_path
 from ledgerwatch.sources.csv_text import field_by_name, scan_long, scan_wide, split_fields, with_parsed_text
 from ledgerwatch.sources.feed import read_uploads
+from ledgerwatch.sources.stage_csv import CSV_OPTIONS
 
 SCOPE = ["upload_id"]
 
@@ -236,8 +239,8 @@ def upload_cleaning_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def score_uploads(uploads: DataFrame) -> DataFrame:
-    """Whole detection on each valid upload alone, with its own settings."""
+def scored_rows(uploads: DataFrame) -> DataFrame:
+    """Whole detection on each valid upload alone, with its own settings; all columns."""
     lines = materialize(upload_lines(uploads), "upload-lines")
     _, cleaned = clean_uploads(lines)
     with_features = materialize(add_features(cleaned, SCOPE), "upload-features")
@@ -247,8 +250,12 @@ def score_uploads(uploads: DataFrame) -> DataFrame:
     inputs = {c: F.col(f"z_{c}") for c in FEATURE_COLUMNS}
     scores = fit_score_scoped(scaled, SCOPE, inputs, "ingest_seq", F.col("contamination"))
     scored = rows.join(scores, [*SCOPE, "ingest_seq"])
-    results = add_risk(scored, F.col("offset"), F.col("zscore_threshold"))
-    return results.select(
+    return add_risk(scored, F.col("offset"), F.col("zscore_threshold"))
+
+
+def score_uploads(uploads: DataFrame) -> DataFrame:
+    """The scores, flags and settings of every transaction in valid uploads."""
+    return scored_rows(uploads).select(
         "upload_id",
         "transactionid",
         "accountid",
@@ -297,3 +304,43 @@ def upload_risk_kpis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("transactionamount").alias("mean_amount"),
     )
 
+
+REVIEW_COLUMNS = [
+    "upload_id",
+    "rank",
+    "transactionid",
+    "accountid",
+    "transactiondate",
+    "transactionamount",
+    "transactiontype",
+    "location",
+    "risk_level",
+    "amount_zscore",
+    "loginattempts",
+    "if_score",
+]
+
+
+def upload_review_list(uploads: DataFrame) -> DataFrame:
+    """Every High or Medium transaction of each upload, the most anomalous first.
+
+    ``rank`` counts from 1 in each upload by forest score; equal scores are ordered by
+    transaction id, a null one first.
+    """
+    flagged = scored_rows(uploads).where(F.col("risk_level").isin(*REVIEW_LEVELS))
+    # An upload is one file of a few thousand lines, so its list fits into a task.
+    rank = F.row_number().over(Window.partitionBy(*SCOPE).orderBy("if_score", F.asc_nulls_first("transactionid")))
+    return flagged.withColumn("rank", rank).select(*REVIEW_COLUMNS)
+
+
+def write_review_lists(lists: DataFrame, path: str) -> None:
+    """Write each upload's list as one CSV with a header, in rank order, to ``path/upload_id=...``."""
+    ordered = lists.repartition("upload_id").sortWithinPartitions("upload_id", "rank")
+    ordered.write.mode("errorifexists").partitionBy("upload_id").options(**CSV_OPTIONS).csv(path)
+
+
+def upload_review_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the review list of every stored upload for download, and return all lists."""
+    lists = materialize(upload_review_list(read_uploads(spark, tables_dir)), "review-lists")
+    write_review_lists(lists, stage_path(spark, "review-files"))
+    return lists
