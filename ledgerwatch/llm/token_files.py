@@ -18,7 +18,8 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,36 +39,115 @@ END_ID = 2
 BLOCK_IDS = 1 << 19
 MAGIC = b"RANS"
 HEAD = "<4s7I"
-#: Words that a task remembers before it starts anew.
+#: Words that a worker remembers as used lately. As many older ones stay until these are full again.
 REMEMBERED = 400_000
+#: Characters of texts whose new words are tokenised together, about, and words in one call.
+GROUP_CHARACTERS = 1 << 20
+CALL_WORDS = 100
+#: Words of ASCII letters in different cases and lengths.
+PROBES = ["a", "Z", "word", "Word", "WORD", "camelCase", "McDonald", "XMLs", "ll", "abcdefghijklmnopqrstuvwxyz" * 20]
+#: Marks at the end of a word that most vocabularies cut off.
+ENDS = ",.;:!?"
+#: Blocks in one file, at most; long documents aside, a file stays below a gigabyte.
+FILE_BLOCKS = 512
+
+
+class WordIds:
+    """Token ids of texts, put together from the ids of their words.
+
+    A word is tokenised when it is new, many new ones in one call, and then remembered.
+    """
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.word = re.compile(r"[^ \t\n\x0b\x0c\r]+")
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.fold = self._letters_rule()
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        self.loose_ends = all(encode(w + end).ids == encode(w).ids + encode(end).ids for w in (*PROBES, "café", "ß") for end in (",", ".", "...", "?!", ";:"))
+        alone = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in ("one", "two")]
+        if any(self.tokenizer.encode(f"{gap}one{gap}two", add_special_tokens=False).ids != sum(alone, []) for gap in (" ", "\n\t ")):
+            raise ValueError(f"{vocabulary} keeps white space, so words cannot be tokenised alone")
+
+    def _letters_rule(self) -> Callable[[str], str] | None:
+        """What words of plain letters become before the model sees them; none if they are cut up."""
+        own, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = [own.normalize_str(w) if own else w for w in PROBES]
+        pieces = [[piece for piece, _ in cut.pre_tokenize_str(w)] if cut else [w] for w in normal]
+        return next((rule for rule in (str, str.lower) if pieces == [[rule(w)] for w in PROBES]), None)
+
+    def _learn(self, needed: Iterable[str]) -> None:
+        """See to it that all needed words are among the recent ones."""
+        known, older = self.recent, self.older
+        words = [w for w in needed if w not in known]
+        known.update((w, older[w]) for w in words if w in older)
+        words = [w for w in words if w not in known]
+        if self.loose_ends:
+            cut = [(w, w.rstrip(ENDS)) for w in words]
+            cut = [(w, core) for w, core in cut if core and core != w and core[-1].isalpha()]
+            if cut:
+                self._learn({core for _, core in cut} | {w[len(core) :] for w, core in cut})
+                known.update((w, known[core] + known[w[len(core) :]]) for w, core in cut)
+                words = [w for w in words if w not in known]
+        if self.fold:
+            # For whole words of ASCII letters the model alone takes half the time.
+            model, fold = self.tokenizer.model, self.fold
+            plain = [w for w in words if w.isascii() and w.isalpha()]
+            known.update((w, np.array([token.id for token in model.tokenize(fold(w))], "<u4").tobytes()) for w in plain)
+            words = [w for w in words if w not in known]
+        for first in range(0, len(words), CALL_WORDS):
+            some = words[first : first + CALL_WORDS]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            # Tokens are dealt to words by the place where they start.
+            ends = np.cumsum([len(w) + 1 for w in some])
+            bounds = [0, *(np.searchsorted([start for start, _ in found.offsets], ends) * 4).tolist()]
+            ids = np.array(found.ids, "<u4").tobytes()
+            known.update((w, ids[a:b]) for w, a, b in zip(some, bounds, bounds[1:]))
+
+    def of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        words = [self.word.findall(text) for text in texts]
+        known = self.recent
+        self._learn(set().union(*words))
+        out = [b"".join([known[w] for w in own]) for own in words]
+        if len(known) > REMEMBERED:
+            self.recent, self.older = {}, known
+        return out
+
+
+#: One for each vocabulary that the process has used, so that tasks of one worker share it.
+_word_ids: dict[str, WordIds] = {}
+
+
+def _text_groups(texts: list[str]) -> Iterator[list[str]]:
+    """Runs of texts of about ``GROUP_CHARACTERS`` together; a longer text comes alone."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > GROUP_CHARACTERS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    yield group
 
 
 def tokenise(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Add ``ids``, the token ids of the whole text and the end id, as 32-bit numbers in one binary.
 
-    The vocabulary must drop white space, so that words are tokenised once and
-    remembered. Null and empty texts have the end id only.
+    The vocabulary must drop white space, so that words can be tokenised alone; another
+    one raises an error. Null and empty texts have the end id only.
     """
 
     def start():
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(vocabulary)
-        word = re.compile(r"[^ \t\n\x0b\x0c\r]+")
-        known: dict[str, bytes] = {}
-        end = end_id.to_bytes(4, "little")
+        if vocabulary not in _word_ids:
+            _word_ids[vocabulary] = WordIds(vocabulary)
+        ids, end = _word_ids[vocabulary], end_id.to_bytes(4, "little")
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            nonlocal known
-            out = []
-            for text in batch.column("text"):
-                words = word.findall(text.as_py() or "")
-                new = list({w for w in words if w not in known})
-                if new:
-                    if len(known) + len(new) > REMEMBERED:
-                        known, new = {}, list({*words})
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-                out.append(b"".join([known[w] for w in words]) + end)
-            return [pa.array(out, pa.binary())]
+            texts = batch.column("text").fill_null("").to_pylist()
+            return [pa.array([found + end for group in _text_groups(texts) for found in ids.of(group)], pa.binary())]
 
         return compute
 
@@ -128,7 +208,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([_block(part, doc_ids, texts, table)])], ["block"])
 
     # Spark's text writer passes the bytes of a string on as they are.
-    tokenised.mapInArrow(pack, "block binary").select(F.col("block").cast("string")).write.text(f"{path}/ids")
+    tokenised.mapInArrow(pack, "block binary").select(F.col("block").cast("string")).write.option("maxRecordsPerFile", FILE_BLOCKS).text(f"{path}/ids")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

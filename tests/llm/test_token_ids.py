@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from ledgerwatch.llm.entropy_coding import FrequencyTable, decode, encode
 from ledgerwatch.llm.piece_encoding import MODEL, PieceTransducer, decode_pieces, encode_pieces
-from ledgerwatch.llm.token_files import VOCABULARY, read_token_files, token_file_report, write_token_files
+from ledgerwatch.llm.token_files import VOCABULARY, WordIds, read_token_files, token_file_report, write_token_files
 
 TEXTS = [None, "", " ", "Hello  world.\n\tnew", "été 漢字😀 x", "<s> a </s>", "a▁b", "ab" * 5000, "<|endoftext|> don't\x1c\x85 STOP!!", "the the the"]
 
@@ -62,3 +62,14 @@ def test_token_files_hold_the_library_ids_in_order(spark, tmp_path):
 def test_no_documents_make_no_token_files(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/ids", os.path.join(folder(), VOCABULARY))
     assert read_token_files(spark, f"{tmp_path}/ids").count() == 0
+
+
+def test_words_in_joint_calls_equal_whole_texts():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    texts = ["Don't stop-me... NOW!!  ", "é ﬁ​ x, élan; café?!", "\x00 \x01a \u0085b", "漢字, テスト 🙂👍🏽.", "İstanbul ß", "", '"Quoted," she said: (yes).', "x" * 3000 + ","]
+    words = WordIds(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.of(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    # Older words move back to the recent ones when they are needed again.
+    words.recent, words.older = {}, words.recent
+    assert np.frombuffer(words.of(texts[:1])[0], "<u4").tolist() == tokenizer.encode(texts[0], add_special_tokens=False).ids
