@@ -1,4 +1,5 @@
 import gzip
+import time
 
 from ledgerwatch.llm.html_text import blocks_of, main_text
 from ledgerwatch.llm.warc import quarantined, read_archives, salvage, write_archives
@@ -50,6 +51,21 @@ def test_marked_articles_are_kept_whole_and_the_rest_is_not():
     assert [t for zone, t in blocks_of(page) if zone == "main"] == ["A & B", "one two three", "last"]
 
 
+def test_an_articles_own_heading_is_main_text():
+    page = "<header><h1>Site</h1></header><article><header><p>by me</p><h1>Title</h1><nav><h2>no</h2></nav></header><p>text</p></article>"
+    assert [t for zone, t in blocks_of(page) if zone == "main"] == ["Title", "text"]
+
+
+def test_broken_markup_is_read_in_linear_time():
+    story = "<article>text</article>"
+    for piece in ("<a", '<a b="', "<a b='c' ", "<!", "<div>", "<b><div>", "</p>", "<p><form>", "<script", "<a =", "&amp"):
+        start = time.process_time()
+        blocks = blocks_of(story + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - start < 5, piece
+        assert blocks[0] == ("main", "text")
+    assert blocks_of('<article><a title="x > y" href=z>one</a> 1 < 2 <b class=">">two</b></article>') == [("main", "one 1 < 2 two")]
+
+
 def test_frames_around_an_article_do_not_hide_it():
     story = "<p>the story</p>"
     for page in (
