@@ -7,8 +7,8 @@ a list of segments that are either learned (the assistant's texts) or only read.
 
     <|role|>text<|end|>
 
-Inside roles and texts, ``\\b`` stands for a backslash and ``\\c`` for ``<|``, so that no
-text can open or close a turn or place an attachment.
+Inside roles and texts, ``\\b`` stands for a backslash and ``\\c`` for ``<|``, and inside
+roles ``\\d`` for ``|>``, so that no text can open or close a turn or place an attachment.
 """
 
 from __future__ import annotations
@@ -29,8 +29,14 @@ def escaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\"), F.lit("\\b")), F.lit("<|"), F.lit("\\c"))
 
 
+def escaped_name(name: Column) -> Column:
+    """A role or kind, which a mark encloses, also without the end of a mark."""
+    return F.replace(escaped(name), F.lit("|>"), F.lit("\\d"))
+
+
 def restored(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("\\c"), F.lit("<|")), F.lit("\\b"), F.lit("\\"))
+    marks = F.replace(F.replace(text, F.lit("\\c"), F.lit("<|")), F.lit("\\d"), F.lit("|>"))
+    return F.replace(marks, F.lit("\\b"), F.lit("\\"))
 
 
 def text_parts(text: Column) -> Column:
@@ -73,11 +79,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
         def visit(part: Column, k: Column) -> Column:
             number = F.get("before", i) + F.size(F.filter(F.slice(turn["parts"], F.lit(1), k), lambda p: ~is_text(p)))
-            mark = F.concat(F.lit("<|"), F.coalesce(escaped(part["kind"]), F.lit("")), F.lit(" "), number.cast("string"), F.lit("|>"))
+            mark = F.concat(F.lit("<|"), F.coalesce(escaped_name(part["kind"]), F.lit("")), F.lit(" "), number.cast("string"), F.lit("|>"))
             text = F.when(is_text(part), escaped(F.coalesce(part["text"], F.lit("")))).otherwise(mark)
             return F.struct(text.alias("text"), (learned & is_text(part)).alias("loss"))
 
-        opening = F.struct(F.concat(F.lit("<|"), escaped(turn["role"]), F.lit("|>")).alias("text"), F.lit(False).alias("loss"))
+        opening = F.struct(F.concat(F.lit("<|"), escaped_name(turn["role"]), F.lit("|>")).alias("text"), F.lit(False).alias("loss"))
         closing = F.struct(F.lit(END).alias("text"), F.lit(False).alias("loss"))
         return F.concat(F.array(opening), F.transform(turn["parts"], visit), F.array(closing))
 

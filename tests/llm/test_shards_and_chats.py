@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.chat import PARTS, escaped, format_and_read_back, format_conversations, formatted_text, read_turns, restored
@@ -59,3 +61,15 @@ def test_turns_in_any_order_with_nulls_and_repeats(spark):
     found = {r.conv_id: (r.n_turns, r.loss_chars) for r in format_and_read_back(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
     assert found == {1: (3, 2), 2: (1, 0)}
     assert format_and_read_back(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_digests_equal_those_of_the_turns_as_given(spark):
+    # Made-up roles and texts that look like template marks.
+    said = [("a|>b", "hello"), ("a", "b|>hello"), ("user|", "> x"), ("<|end|>", "|>"), ("assistant", "\\d|> <|end|>"), ("\\d", ""), ("assistant", "é\n")]
+    rows = [(c, t, role, text) for c in (1, 2) for t, (role, text) in enumerate(said[: len(said) if c == 1 else 1])]
+    found = {r.conv_id: r for r in format_and_read_back(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    for conv in (1, 2):
+        own = [r[2:] for r in rows if r[0] == conv]
+        learned = "".join(text for role, text in own if role == "assistant")
+        assert found[conv].turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert found[conv].loss_sha256 == sha256(learned.encode()).hexdigest() and found[conv].loss_chars == len(learned)
