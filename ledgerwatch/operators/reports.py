@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.partial_sums import vector_sum
 from ledgerwatch.operators.quantiles import approx_quantiles, exact_quantiles
 from ledgerwatch.schema import RISK_LEVELS, REVIEW_LEVELS
 
@@ -267,8 +268,8 @@ def zscore_density(results: DataFrame, points: int = GRID_POINTS) -> DataFrame:
 
     Bandwidth ``h = stddev_samp * n^(-1/5)``; ``points`` evenly spaced x from
     ``min - 3h`` to ``max + 3h``. A class needs two rows and non-zero deviation.
-    Each row meets the small broadcast grid of its class and the sums are
-    partially aggregated, so the shuffle carries only ``classes * points`` rows.
+    Each task adds up the kernels of its rows at all points, so no row is
+    multiplied and the shuffle carries ``classes * points`` numbers a task.
     """
     spark = results.sparkSession
     stats = (
@@ -281,25 +282,25 @@ def zscore_density(results: DataFrame, points: int = GRID_POINTS) -> DataFrame:
         )
         .collect()
     )
-    grid_rows = []
+    schema = "combined_flag int, point int, x double, density double"
+    out = []
     for r in stats:
         if r["n"] is None or r["n"] < 2 or not r["s"] or r["s"] <= 0:
             continue
         h = r["s"] * r["n"] ** (-0.2)
         xs = np.linspace(r["lo"] - CUT * h, r["hi"] + CUT * h, points)
-        grid_rows += [(int(r["combined_flag"]), i + 1, float(x), float(h)) for i, x in enumerate(xs)]
-    schema = "combined_flag int, point int, x double, h double"
-    if not grid_rows:
-        return spark.createDataFrame([], "combined_flag int, point int, x double, density double")
-    grid = spark.createDataFrame(grid_rows, schema)
-    u = (F.col("x") - F.col("amount_zscore")) / F.col("h")
-    kernel = F.exp(F.lit(-0.5) * u * u) / (F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
-    z = results.select("combined_flag", "amount_zscore").where(F.col("amount_zscore").isNotNull())
-    return (
-        z.join(F.broadcast(grid), "combined_flag")
-        .groupBy("combined_flag", "point", "x")
-        .agg(F.avg(kernel).alias("density"))
-    )
+
+        def kernels(z: np.ndarray, xs: np.ndarray = xs, h: float = h) -> np.ndarray:
+            return np.exp(-0.5 * ((xs - z) / h) ** 2).sum(0)
+
+        own = results.where((F.col("combined_flag") == r["combined_flag"]) & F.col("amount_zscore").isNotNull())
+        density = vector_sum(own, ["amount_zscore"], points, kernels) / (r["n"] * h * math.sqrt(2.0 * math.pi))
+        out += [(int(r["combined_flag"]), i + 1, float(x), float(d)) for i, (x, d) in enumerate(zip(xs, density))]
+    return spark.createDataFrame(out, schema)
+
+
+#: Below this share of the squared values, what is left as deviation is rounding.
+ROUNDING = 1e-12
 
 
 def feature_correlation(results: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
@@ -308,23 +309,28 @@ def feature_correlation(results: DataFrame, columns: list[str] = CORRELATION_COL
     Null when either column is constant over the pair's rows.
     """
     present = [c for c in columns if c in results.columns]
-    pairs = [(present[i], present[j]) for i in range(len(present)) for j in range(i)]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [
-            F.regr_sxy(x, y).alias(f"xy{k}"),
-            F.regr_sxx(x, y).alias(f"xx{k}"),
-            F.regr_syy(x, y).alias(f"yy{k}"),
-        ]
-    row = results.agg(*aggs).first()
+    if len(present) < 2:
+        return results.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
+    k = len(present)
+    # Values are taken from about their mean, so that sums of squares lose nothing.
+    middle = results.agg(*(F.avg(F.col(c).cast("double")).alias(c) for c in present)).first()
+    centre = np.array([middle[c] or 0.0 for c in present])
+
+    def products(x: np.ndarray) -> np.ndarray:
+        there = ~np.isnan(x)
+        d, there = np.where(there, x - centre, 0.0), there.astype(float)
+        return np.stack([there.T @ there, d.T @ there, (d * d).T @ there, d.T @ d]).ravel()
+
+    n, total, squares, mixed = vector_sum(results, present, 4 * k * k, products).reshape(4, k, k)
     out = []
-    for k, (a, b) in enumerate(pairs):
-        xy, xx, yy = row[f"xy{k}"], row[f"xx{k}"], row[f"yy{k}"]
-        corr = None
-        if xy is not None and xx and yy and xx > 0 and yy > 0:
-            corr = xy / (math.sqrt(xx) * math.sqrt(yy))
-        out.append((a, b, corr))
+    for i in range(k):
+        for j in range(i):
+            corr = None
+            if n[i, j] > 0:
+                xx, yy = squares[i, j] - total[i, j] ** 2 / n[i, j], squares[j, i] - total[j, i] ** 2 / n[i, j]
+                if xx > ROUNDING * squares[i, j] and yy > ROUNDING * squares[j, i]:
+                    corr = float((mixed[i, j] - total[i, j] * total[j, i] / n[i, j]) / (math.sqrt(xx) * math.sqrt(yy)))
+            out.append((present[i], present[j], corr))
     return results.sparkSession.createDataFrame(out, "col_a string, col_b string, corr double")
 
 

@@ -93,16 +93,13 @@ def _with_offsets(spark: SparkSession, settings: DataFrame, scored: Scored) -> D
 def contamination_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest-flagged rows under each stored contamination, from one fit and one scoring."""
     scored = scored_of(spark, tables_dir)
-    settings = _with_offsets(spark, _settings(spark, tables_dir), scored)
-    counts = (
-        scored.rows.select("raw_score")
-        .crossJoin(F.broadcast(settings.select("setting_id", "offset")))
-        .groupBy("setting_id")
-        .agg(F.count_if(F.col("raw_score") - F.col("offset") < 0).alias("flagged"))
-    )
-    return settings.join(counts, "setting_id", "left").select(
-        "setting_id", "contamination", F.coalesce("flagged", F.lit(0)).cast("bigint").alias("flagged")
-    )
+    settings = _settings(spark, tables_dir).select("setting_id", "contamination").collect()
+    offsets = scored.offsets([s.contamination for s in settings])
+    # One pass counts under every setting of the small table.
+    flags = [F.count_if(F.col("raw_score") - offset < 0).alias(f"flagged_{i}") for i, offset in enumerate(offsets.values())]
+    flagged = dict(zip(offsets, scored.rows.agg(F.count("*"), *flags).first()[1:]))
+    rows = [(s.setting_id, s.contamination, flagged[s.contamination]) for s in settings]
+    return spark.createDataFrame(rows, "setting_id long, contamination double, flagged long")
 
 
 def review_by_setting_job(spark: SparkSession, tables_dir: str) -> DataFrame:

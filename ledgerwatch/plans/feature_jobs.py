@@ -217,11 +217,9 @@ def zscore_threshold_sweep_job(spark: SparkSession, tables_dir: str) -> DataFram
     settings = read_settings(spark, tables_dir).select(
         "setting_id", F.coalesce("zscore_threshold", F.lit(DEFAULT_ZSCORE_THRESHOLD)).alias("zscore_threshold")
     )
-    counts = (
-        rows.crossJoin(F.broadcast(settings))
-        .groupBy("setting_id")
-        .agg(F.count_if(F.abs("amount_zscore") > F.col("zscore_threshold")).alias("flagged"))
-    )
-    return settings.join(counts, "setting_id", "left").select(
-        "setting_id", "zscore_threshold", F.coalesce("flagged", F.lit(0)).cast("bigint").alias("flagged")
-    )
+    thresholds = {r.zscore_threshold for r in settings.select("zscore_threshold").collect()}
+    # One pass counts under every setting of the small table.
+    flags = [F.count_if(F.abs("amount_zscore") > t).alias(f"flagged_{i}") for i, t in enumerate(thresholds)]
+    flagged = dict(zip(thresholds, rows.agg(F.count("*"), *flags).first()[1:]))
+    counts = [(r.setting_id, r.zscore_threshold, flagged[r.zscore_threshold]) for r in settings.collect()]
+    return spark.createDataFrame(counts, "setting_id long, zscore_threshold double, flagged long")
