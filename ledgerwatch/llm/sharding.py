@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerwatch.session import materialize
+from ledgerwatch.sources.saved_tables import NothingSavedError, load_tables, name_for, save_tables
 
 SLOTS = 8192
 SHARDS = 24
@@ -86,9 +86,26 @@ def assign_shards(records: DataFrame, slot_map: DataFrame, order: str) -> DataFr
     return placed.withColumn("slot", F.col("start") + within - 1).drop("start")
 
 
+def next_map(sizes: DataFrame, shards: int, name: str) -> DataFrame:
+    """Edit the slot map last saved under ``name`` for the sizes of today, and save it as the next version.
+
+    Without a saved map this is version 1.
+    """
+    spark = sizes.sparkSession
+    try:
+        old = load_tables(spark, name, ["map"])["map"]
+    except NothingSavedError:
+        old = None
+    save_tables(spark, name, {"map": edit_map(sizes, shards, old)})
+    return load_tables(spark, name, ["map"])["map"]
+
+
 def document_shards(spark: SparkSession, tables: str, shards: int = SHARDS) -> DataFrame:
     """The shard of every document, with near equal bytes in each.
 
+    The slot map is kept under a name of its own for each folder of tables, so a later
+    run moves only the slots that it must.
+
     A document's size is its text's length in UTF-8 (null: 0) plus 8 bytes.
     """
     text = F.coalesce("text", F.lit(""))
@@ -98,7 +115,7 @@ def document_shards(spark: SparkSession, tables: str, shards: int = SHARDS) -> D
         F.crc32(text.cast("binary")).alias("text_crc32"),
         slot_of("doc_id").alias("virtual_slot"),
     )
-    slot_map = materialize(edit_map(slot_sizes(docs), shards), "slot-map")
+    slot_map = next_map(slot_sizes(docs), shards, name_for(tables, "slot-map"))
     return assign_shards(docs, slot_map, "doc_id").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )

@@ -1,9 +1,10 @@
+import zlib
 from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.chat import PARTS, escaped, format_and_read_back, format_conversations, formatted_text, read_turns, restored
-from ledgerwatch.llm.sharding import assign_shards, edit_map, slot_of, slot_sizes
+from ledgerwatch.llm.sharding import assign_shards, document_shards, edit_map, next_map, slot_of, slot_sizes
 
 
 def records(spark, n, size="id % 50 + 1"):
@@ -73,3 +74,27 @@ def test_digests_equal_those_of_the_turns_as_given(spark):
         learned = "".join(text for role, text in own if role == "assistant")
         assert found[conv].turns_sha256 == sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
         assert found[conv].loss_sha256 == sha256(learned.encode()).hexdigest() and found[conv].loss_chars == len(learned)
+
+
+def test_a_later_run_edits_the_saved_map(spark):
+    sizes = slot_sizes(records(spark, 20_000))
+    first, again, grown = (next_map(sizes, shards, "test/slot-map").collect() for shards in (4, 4, 5))
+    places = [{r.virtual_slot: r.shard for r in rows} for rows in (first, again, grown)]
+    assert [{r.version for r in rows} for rows in (first, again, grown)] == [{1}, {2}, {3}]
+    assert places[0] == places[1]
+    moved = [s for s in places[0] if places[2][s] != places[0][s]]
+    assert {places[2][s] for s in moved} == {4} and len(moved) < 0.3 * len(places[0])
+
+
+def test_shards_of_documents_by_hand(spark, tmp_path):
+    texts = ["", None, "é€", "same", "same", "x" * 500] + [f"text {i}" * (i % 9) for i in range(300)]
+    spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, shard string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_shards(spark, str(tmp_path), 3).collect()
+    places, total = {}, {}
+    for r in found:
+        data = (texts[r.doc_id] or "").encode()
+        assert (r["size"], r.text_crc32) == (len(data) + 8, zlib.crc32(data))
+        places.setdefault(r.shard, []).append(r.slot)
+        total[r.shard] = total.get(r.shard, 0) + r["size"]
+    assert len(found) == len(texts) and all(sorted(p) == list(range(len(p))) for p in places.values())
+    assert len(total) == 3 and max(total.values()) - min(total.values()) <= 0.1 * sum(total.values())
