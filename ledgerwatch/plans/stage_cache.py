@@ -16,14 +16,24 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from ledgerwatch.streaming.files import SharedFiles
+
 _lock = threading.Lock()
 _entries: dict[tuple, Any] = {}
 
 
-def input_identity(path: str) -> tuple:
+def shared_identity(spark: SparkSession, path: str) -> tuple:
+    """``input_identity`` of a path that only Spark's own file systems can open."""
+    files = SharedFiles(spark).stamps(path)
+    return (path, tuple(files))
+
+
+def input_identity(spark: SparkSession, path: str) -> tuple:
     """Path plus the size and modification time of every file under it."""
     local = path[5:] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
+    if "://" in local:
+        return shared_identity(spark, path)
+    if not os.path.exists(local):
         return (path,)
     if os.path.isfile(local):
         st = os.stat(local)
@@ -38,7 +48,7 @@ def input_identity(path: str) -> tuple:
 
 def cached(spark: SparkSession, kind: str, inputs: list[str], params: tuple, build: Callable[[], Any]) -> Any:
     """The stage ``kind`` of ``inputs`` under ``params``, built once per session."""
-    key = (spark.sparkContext.applicationId, kind, tuple(input_identity(p) for p in inputs), params)
+    key = (spark.sparkContext.applicationId, kind, tuple(input_identity(spark, p) for p in inputs), params)
     with _lock:
         if key in _entries:
             return _entries[key]

@@ -32,6 +32,16 @@ class SharedFiles:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
+    def stamps(self, path: str) -> list[tuple[str, int, int]]:
+        """(path, size, time of change) of every file under ``path``; none if it does not exist."""
+        p, fs = self._fs(path)
+        found = []
+        files = fs.listFiles(p, True) if fs.exists(p) else None
+        while files and files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
 
 def new_attempt(prefix: str) -> str:
     """A fresh, never reused folder name."""
