@@ -33,21 +33,24 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 #: 64-bit words of the short sketch that filters candidates.
 SKETCH_LONGS = 8
-#: Blocks of a sketch that are joined on. Linked texts agree in over a third of all blocks,
-#: so that the most different ones share none of so many once in 30 million times.
+#: Small sketches with an empty block are cut in other ways too, until so many blocks are seen.
 ENOUGH_BLOCKS = 40
 #: 64-bit words of the broadcast filter that spares documents without a candidate the shuffle.
 FILTER_LONGS = 1 << 18
 
-PROFILE = "id long, n_shingles long, digest long, sketch array<long>, keys array<long>"
+PROFILE = "id long, n_shingles long, digest long, sketch array<long>"
 
 
 def size_bands(percent: int) -> list[tuple[int, int, int]]:
-    """(smallest size, size after the largest, number of blocks) of every band of set sizes."""
+    """(smallest size, size after the largest, number of blocks) of every band of set sizes.
+
+    A pair is joined in the band of its smaller set. A set of n shingles differs from any
+    linked one that is not smaller in at most n * (100 - percent) / percent shingles.
+    """
     bands, low = [], 1
     while low < 1 << 40:
         high = max(low + 1, -(-low * 100 // min(percent, 67)))
-        bands.append((low, high, 2 * (high - 1) * (100 - percent) // (100 + percent) + 1))
+        bands.append((low, high, (high - 1) * (100 - percent) // percent + 1))
         low = high
     return bands
 
@@ -57,17 +60,15 @@ def _block_keys(shingles: np.ndarray, band: int, n_blocks: int) -> list[np.ndarr
 
     Linked texts can agree in an empty block only. Small sketches with an empty
     block are therefore cut again in another way, until enough blocks are seen.
+    Large ones agree in over a third of their blocks, which are never all empty.
     """
     keys = []
     for cut in range(-(-ENOUGH_BLOCKS // n_blocks)):
         name = np.uint64((band * 64 + cut) << 32)
         codes = mixed(shingles + name)
         block = ((codes >> np.uint64(32)) * np.uint64(n_blocks)) >> np.uint64(32)
-        joined = block < ENOUGH_BLOCKS
-        order = np.argsort(codes[joined])
-        codes, block = codes[joined][order], block[joined][order]
-        if not len(codes):
-            continue
+        order = np.argsort(codes)
+        codes, block = codes[order], block[order]
         first = np.concatenate([[0], np.flatnonzero(block[1:] != block[:-1]) + 1])
         keys.append(mixed(np.bitwise_xor.reduceat(codes, first) ^ mixed(block[first] + name)))
         if len(first) >= n_blocks:
@@ -89,42 +90,59 @@ def _digest(shingles: np.ndarray) -> np.uint64:
     return np.bitwise_xor.reduce(mixed(shingles ^ np.uint64(len(shingles)))) if len(shingles) else np.uint64(0)
 
 
-def profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document (id, text): the size and digest of its shingle set, sketch and block keys."""
+def profiles(docs: DataFrame, size: int) -> DataFrame:
+    """Per document (id, text): the size and digest of its shingle set, and a short sketch."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = size_bands(percent)
-        starts = [low for low, _, _ in bands]
         for batch in batches:
             for words in words_of(batch.column(1)):
-                counts, digests, sketches, keys, n_keys = [], [], [], [], []
+                counts, digests, sketches = [], [], []
                 for shingles in shingle_sets(words, size):
-                    # The own band, and the next one if a linked document can be in it.
-                    own = []
-                    if n := len(shingles):
-                        band = bisect(starts, n) - 1
-                        own = _block_keys(shingles, band, bands[band][2])
-                        if 100 * n >= percent * bands[band][1]:
-                            own += _block_keys(shingles, band + 1, bands[band + 1][2])
                     counts.append(len(shingles))
                     digests.append(_digest(shingles))
                     sketches.append(_short_sketch(shingles))
-                    keys += own
-                    n_keys.append(sum(map(len, own)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(words.first_row, len(counts)),
                         pa.array(counts, pa.int64()),
                         pa.array(np.array(digests, np.uint64).view(np.int64)),
                         _longs(np.concatenate(sketches), [SKETCH_LONGS] * len(counts)),
-                        _longs(np.concatenate([*keys, np.zeros(0, np.uint64)]), n_keys),
                     ],
-                    ["id", "n_shingles", "digest", "sketch", "keys"],
+                    ["id", "n_shingles", "digest", "sketch"],
                 )
 
     return docs.mapInArrow(profile, PROFILE)
 
 
+def block_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The keys (key, id) of all sketch blocks of every document (id, text).
+
+    They take more room than the texts' profiles, so they go straight to the join and
+    are not stored.
+    """
+    bands = size_bands(percent)
+    starts = [low for low, _, _ in bands]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column(1)):
+                keys, n_keys = [np.zeros(0, np.uint64)], []
+                for shingles in shingle_sets(words, size):
+                    # The own band, and the one before if a linked document can be in it.
+                    own = []
+                    if n := len(shingles):
+                        band = bisect(starts, n) - 1
+                        own = _block_keys(shingles, band, bands[band][2])
+                        if 100 * (starts[band] - 1) >= percent * n:
+                            own += _block_keys(shingles, band - 1, bands[band - 1][2])
+                    keys += own
+                    n_keys.append(sum(map(len, own)))
+                rows = pa.array(np.repeat(np.arange(len(n_keys)), n_keys) + words.first_row)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), batch.column(0).take(rows)], ["key", "id"])
+
+    return docs.where("id is not null").mapInArrow(cut, "key long, id long")
+
+
 def _chosen_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts of the documents whose id is in ``ids``.
 
@@ -176,7 +194,7 @@ def _possible(percent: int) -> F.Column:
 def _side(df: DataFrame, side: str) -> DataFrame:
     """Profiles as one side of a pair: the id under the side's name, the rest with it as a prefix."""
     names = {"id": side, "n_shingles": f"{side}_n", "digest": f"{side}_digest", "sketch": f"{side}_sketch", "component": f"{side}_part"}
-    return df.select(*(F.col(c).alias(names.get(c, c)) for c in df.columns if c != "keys"))
+    return df.select(*(F.col(c).alias(names.get(c, c)) for c in df.columns))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -204,11 +222,10 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
     rows without an id link with nothing and have a null component.
     """
     docs = docs.select("id", "text")
-    table = materialize(profiles(docs, size, percent), "profiles")
+    table = materialize(profiles(docs, size), "profiles")
     bucket = Window.partitionBy("key")
     shared = (
-        table.select("id", F.explode("keys").alias("key"))
-        .where("id is not null")
+        block_keys(docs, size, percent)
         .withColumn("centre", F.min("id").over(bucket))
         .withColumn("last", F.max("id").over(bucket))
         .where("centre < last")

@@ -33,6 +33,24 @@ def test_equals_brute_force_on_edits_short_and_odd_texts(spark):
         assert found == brute_force(rows, size, percent)
 
 
+def test_long_texts_link_right_up_to_the_threshold(spark):
+    # With single words as shingles, n new words of 2,700 leave (2700 - n) of 2700 + n shared.
+    words = [f"w{i}" for i in range(2700)]
+    rows = []
+    for i, n in enumerate([298, 299, 300, 301, 302, 303] * 4):
+        own = [f"t{i}x{w}" if (j * 7919) % 2700 >= n else f"t{i}y{w}" for j, w in enumerate(words)]
+        rows += [(2 * i, " ".join(f"t{i}x{w}" for w in words)), (2 * i + 1, " ".join(own))]
+    found = {r.id: r.component for r in near_duplicate_components(spark.createDataFrame(rows, "id long, text string"), 1, 80).collect()}
+    assert found == {i: i - i % 2 if (298, 299, 300, 301, 302, 303)[i // 2 % 6] <= 300 else i for i, _ in rows}
+
+
+def test_texts_of_one_template_below_the_threshold_stay_apart(spark):
+    words = [f"w{i}" for i in range(1200)]
+    rows = [(i, " ".join(words[:900] + [f"own{i}x{j}" for j in range(300)])) for i in range(40)] + [(100, " ".join(words[:900] + [f"own7x{j}" for j in range(290)]))]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    assert {r.id: (r.n_shingles, r.component) for r in near_duplicate_components(docs, 3, 90).collect()} == brute_force(rows, 3, 90)
+
+
 def test_one_document_of_a_group_stays_with_its_own_columns(spark):
     rows = [(5, BASE, "x"), (3, BASE + " end", "y"), (9, BASE, None), (None, BASE, "z"), (4, None, "n"), (7, "other text", "o")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
