@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.parsing import empty_to_null, normalize_type, parse_number, parse_timestamp
 from ledgerwatch.operators.accounts import account_stats
 from ledgerwatch.operators.cleaning import drop_missing_core, fill_medians, typed_lines
+from ledgerwatch.operators.masked_outliers import masked_outliers
 from ledgerwatch.operators.quantiles import approx_quantiles
 from ledgerwatch.operators.reports import describe_columns, profile_columns
 from ledgerwatch.plans.pipeline import prepare_transactions
@@ -423,6 +424,11 @@ def zscore_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def masked_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusual amounts, also those that larger ones in their account hide from ``zscore_alerts_job``."""
+    return masked_outliers(prepare_transactions_job(spark, tables_dir))
+
+
 def describe_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min, exact quartiles and max of six cleaned columns."""
     return describe_columns(prepare_transactions_job(spark, tables_dir), DESCRIBED_CLEANED_COLUMNS)
