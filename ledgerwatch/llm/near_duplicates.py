@@ -5,8 +5,9 @@ of them. Every shingle flips one bit of a wide sketch, so that bits set by both
 texts cancel in the XOR of two sketches, and the sketches' Hamming distance never
 exceeds the number of differing shingles. A sketch is cut into one block more than
 that number can be within a size band; linked documents then agree in at least one
-whole block, and an equi-join on blocks finds them. A short sketch of the same
-kind rules out most false candidates, and the sets themselves decide.
+whole block, and an equi-join on blocks finds them. Sketches of the same kind rule out
+most false candidates, first a short one and then one as wide as the set is large, and
+the sets themselves decide.
 
 Inside a block's bucket documents are first compared with one centre only, which
 ties groups of copies together in linear work. Then documents of one bucket that
@@ -27,6 +28,7 @@ from pyspark.sql.window import Window
 
 from ledgerwatch.llm.components import connected_components
 from ledgerwatch.llm.words import mixed, shingle_sets, words_of
+from ledgerwatch.operators.joins import split_by_keys
 from ledgerwatch.session import materialize
 
 SHINGLE_WORDS = 5
@@ -35,10 +37,8 @@ LEAST_PERCENT = 80
 SKETCH_LONGS = 8
 #: Small sketches with an empty block are cut in other ways too, until so many blocks are seen.
 ENOUGH_BLOCKS = 40
-#: 64-bit words of the broadcast filter that spares documents without a candidate the shuffle.
-FILTER_LONGS = 1 << 18
 
-PROFILE = "id long, n_shingles long, digest long, sketch array<long>"
+PROFILE = "id long, n_shingles long, digest long, sketch array<long>, wide array<long>"
 
 
 def size_bands(percent: int) -> list[tuple[int, int, int]]:
@@ -76,11 +76,16 @@ def _block_keys(shingles: np.ndarray, band: int, n_blocks: int) -> list[np.ndarr
     return keys
 
 
-def _short_sketch(shingles: np.ndarray) -> np.ndarray:
-    bits = np.bincount((shingles >> np.uint64(11)).astype(np.int64) % (64 * SKETCH_LONGS), minlength=64 * SKETCH_LONGS) & 1
+def _parity_sketch(shingles: np.ndarray, longs: int) -> np.ndarray:
+    bits = np.bincount((shingles >> np.uint64(11)).astype(np.int64) % (64 * longs), minlength=64 * longs) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _wide_longs(n_shingles: int) -> int:
+    """The power of two whose longs have at least one bit a shingle."""
+    return 1 << max(0, (n_shingles - 1) // 64).bit_length()
+
+
 def _longs(values: np.ndarray, sizes: list[int]) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values.view(np.int64)))
 
@@ -91,24 +96,26 @@ def _digest(shingles: np.ndarray) -> np.uint64:
 
 
 def profiles(docs: DataFrame, size: int) -> DataFrame:
-    """Per document (id, text): the size and digest of its shingle set, and a short sketch."""
+    """Per document (id, text): the size and digest of its shingle set, a short sketch and a wide one."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(1)):
-                counts, digests, sketches = [], [], []
+                counts, digests, sketches, wide = [], [], [], []
                 for shingles in shingle_sets(words, size):
                     counts.append(len(shingles))
                     digests.append(_digest(shingles))
-                    sketches.append(_short_sketch(shingles))
+                    sketches.append(_parity_sketch(shingles, SKETCH_LONGS))
+                    wide.append(_parity_sketch(shingles, _wide_longs(len(shingles))))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(words.first_row, len(counts)),
                         pa.array(counts, pa.int64()),
                         pa.array(np.array(digests, np.uint64).view(np.int64)),
                         _longs(np.concatenate(sketches), [SKETCH_LONGS] * len(counts)),
+                        _longs(np.concatenate(wide), [*map(len, wide)]),
                     ],
-                    ["id", "n_shingles", "digest", "sketch"],
+                    ["id", "n_shingles", "digest", "sketch", "wide"],
                 )
 
     return docs.mapInArrow(profile, PROFILE)
@@ -143,18 +150,6 @@ def block_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.where("id is not null").mapInArrow(cut, "key long, id long")
 
 
-def _chosen_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts of the documents whose id is in ``ids``.
-
-    A bit for every id, in a filter of fixed size, drops most other documents
-    where they are read. The join after it is exact whatever the filter lets through.
-    """
-    word, bit = f"pmod(shiftright(xxhash64(id), 6), {FILTER_LONGS})", "cast(pmod(xxhash64(id), 64) as int)"
-    bits = ids.groupBy(F.expr(word).alias("word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
-    likely = docs.withColumn("word", F.expr(word)).join(F.broadcast(bits), "word").where(f"getbit(bits, {bit}) = 1")
-    return likely.select("id", "text").join(ids, "id", "left_semi").select("text")
-
-
 def _sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The sorted shingle hashes (digest, shingles) of all texts in pairs of different sets.
 
@@ -176,7 +171,8 @@ def _sets(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
                 if new:
                     yield pa.RecordBatch.from_arrays([pa.array([*new], pa.int64()), _longs(np.concatenate([*new.values()]), [*map(len, new.values())])], ["digest", "shingles"])
 
-    texts = _chosen_texts(docs, materialize(chosen.select("id").distinct(), "chosen"))
+    chosen = materialize(chosen.select("id").distinct(), "chosen")
+    texts = split_by_keys(docs, chosen, ["id"])[0].join(chosen, "id", "left_semi").select("text")
     return materialize(texts.mapInArrow(cut, "digest long, shingles array<long>"), "shingles")
 
 
@@ -191,6 +187,32 @@ def _possible(percent: int) -> F.Column:
     return (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (_distance() * (100 + percent) <= total * (100 - percent))
 
 
+def _halved(sketch: F.Column) -> F.Column:
+    """The sketch of the same set with half the width."""
+    half = (F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _plausible(pairs: DataFrame, table: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose wide sketches allow a link.
+
+    A short sketch of a large set is full and tells little. The wide ones of two
+    different sets are compared once, however many documents have the sets, and take
+    a small part of the room of the sets.
+    """
+    texts = pairs.where("a_digest != b_digest").groupBy("a_digest", "b_digest").agg(F.min("a").alias("a"), F.min("b").alias("b"))
+    for s in "ab":
+        texts = texts.join(table.select(F.col("id").alias(s), F.col("digest").alias(f"{s}_digest"), F.col("n_shingles").alias(f"{s}_n"), F.col("wide").alias(f"{s}_wide")), [s, f"{s}_digest"])
+    # Sizes that allow a link differ by 100 / percent at most, and widths by the next power of two.
+    for _ in range((-(-100 // percent) - 1).bit_length()):
+        a, b = F.col("a_wide"), F.col("b_wide")
+        texts = texts.withColumns({"a_wide": F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), "b_wide": F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)})
+    distance = F.aggregate(F.zip_with("a_wide", "b_wide", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    near = texts.where(distance * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)).select("a_digest", "b_digest").distinct()
+    different = pairs.join(materialize(near, "near-sketches"), ["a_digest", "b_digest"], "left_semi")
+    return pairs.where("a_digest = b_digest").unionByName(different)
+
+
 def _side(df: DataFrame, side: str) -> DataFrame:
     """Profiles as one side of a pair: the id under the side's name, the rest with it as a prefix."""
     names = {"id": side, "n_shingles": f"{side}_n", "digest": f"{side}_digest", "sketch": f"{side}_sketch", "component": f"{side}_part"}
@@ -223,6 +245,7 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
     """
     docs = docs.select("id", "text")
     table = materialize(profiles(docs, size), "profiles")
+    short = table.drop("wide")
     bucket = Window.partitionBy("key")
     shared = (
         block_keys(docs, size, percent)
@@ -233,8 +256,9 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
     )
     shared = materialize(shared, "buckets")
     stars = shared.where("centre < id").groupBy("id").agg(F.min("centre").alias("a")).withColumnRenamed("id", "b")
-    first = stars.join(_side(table, "a"), "a").join(_side(table, "b"), "b").where(_possible(percent))
+    first = stars.join(_side(short, "a"), "a").join(_side(short, "b"), "b").where(_possible(percent))
     first = materialize(first.select("a", "b", "a_digest", "b_digest"), "candidates")
+    first = materialize(_plausible(first, table, percent), "candidates")
     links = materialize(_confirmed(first, _sets(first, docs, size), percent), "links")
     parts = connected_components(links)
 
@@ -245,13 +269,14 @@ def near_duplicate_components(docs: DataFrame, size: int = SHINGLE_WORDS, percen
         .withColumn("high", F.max("component").over(bucket))
         .where("low < high")
         .select("key", "id", "component")
-        .join(table.select("id", "n_shingles", "digest", "sketch"), "id")
+        .join(short, "id")
     )
     split = materialize(split, "open-buckets")
     left, right = _side(split, "a"), _side(split, "b")
     across = left.join(right, "key").where("a_part < b_part").where(_possible(percent))
     apart = _distance() / (F.col("a_n") + F.col("b_n"))
     across = materialize(across.select("a", "b", "a_digest", "b_digest", "a_part", "b_part", apart.alias("apart")).distinct(), "open-pairs")
+    across = materialize(_plausible(across, table, percent), "open-pairs")
     sets = _sets(across, docs, size)
     # The nearest pair of two components usually joins them, and spares all their other pairs.
     nearest = across.groupBy("a_part", "b_part").agg(F.min_by(F.struct("a", "b", "a_digest", "b_digest"), "apart").alias("pair"))
@@ -278,5 +303,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
     Documents without an id or without words are kept.
     """
     found = near_duplicate_components(docs.select(F.col("doc_id").alias("id"), "text"))
-    copies = found.where("component < id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(found.where("component < id").select(F.col("id").alias("doc_id")).distinct(), "copies")
+    # Most documents are certainly no copies, and their texts stay where they are.
+    likely, others = split_by_keys(docs, copies, ["doc_id"])
+    return others.unionByName(likely.join(copies, "doc_id", "left_anti").select(*docs.columns))

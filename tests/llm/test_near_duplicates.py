@@ -1,6 +1,7 @@
 import re
 
 from ledgerwatch.llm.components import connected_components
+from ledgerwatch.llm import near_duplicates
 from ledgerwatch.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 
 BASE = " ".join(f"w{i}" for i in range(120))
@@ -51,6 +52,18 @@ def test_texts_of_one_template_below_the_threshold_stay_apart(spark):
     assert {r.id: (r.n_shingles, r.component) for r in near_duplicate_components(docs, 3, 90).collect()} == brute_force(rows, 3, 90)
 
 
+def test_sets_of_large_texts_that_share_a_passage_are_not_compared(spark, monkeypatch):
+    # Half of every text is the same, so that whole blocks agree and short sketches are full.
+    shared = [f"w{i}" for i in range(2000)]
+    rows = [(i, " ".join(shared + [f"own{i // 2}x{j}" for j in range(2000 + 300 * (i % 2))])) for i in range(12)]
+    compared = []
+    confirmed = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    docs = spark.createDataFrame(rows, "id long, text string")
+    assert {r.id: (r.n_shingles, r.component) for r in near_duplicate_components(docs, 3, 80).collect()} == brute_force(rows, 3, 80)
+    assert sum(compared) == 6
+
+
 def test_one_document_of_a_group_stays_with_its_own_columns(spark):
     rows = [(5, BASE, "x"), (3, BASE + " end", "y"), (9, BASE, None), (None, BASE, "z"), (4, None, "n"), (7, "other text", "o")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
