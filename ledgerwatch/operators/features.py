@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.calendar import calendar_columns
 from ledgerwatch.operators.joins import skew_safe_lookup
 from ledgerwatch.operators.velocity import add_velocity
 from ledgerwatch.schema import FEATURE_COLUMNS
@@ -60,11 +61,12 @@ def add_location_freq(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
 
 def add_features(cleaned: DataFrame, scope: list[str] = ()) -> DataFrame:
     """Add the five derived features to the cleaned rows (all rows kept)."""
-    with_ratio = cleaned.withColumns({"amount_to_mean_ratio": amount_to_mean_ratio(), "is_debit": is_debit()})
     # The location lookup reads the stored cleaned rows; the velocity shuffle
-    # then carries the finished rows once.
-    with_location = add_location_freq(with_ratio, scope)
-    return add_velocity(with_location, scope)
+    # then carries the rows once, without what each row tells by itself.
+    own = {"amount_to_mean_ratio": amount_to_mean_ratio(), "is_debit": is_debit()}
+    calendar = calendar_columns(F.col("transactiondate"))
+    rows = add_velocity(add_location_freq(cleaned.drop(*calendar), scope), scope).withColumns(calendar | own)
+    return rows.select(*cleaned.columns, *own, "location_freq", "rolling_tx_count_7d", "rolling_spend_7d")
 
 
 

@@ -87,7 +87,8 @@ def test_velocity_does_not_depend_on_bucket_width(spark):
     ).withColumn("transactiondate", F.col("ts").cast("timestamp_ntz"))
     day = {r["ingest_seq"]: (r[-2], r[-1]) for r in add_velocity(df).collect()}
     hour = {r["ingest_seq"]: (r[-2], r[-1]) for r in add_velocity(df, bucket_micros=3_600_000_000).collect()}
-    assert day == hour
+    five = {r["ingest_seq"]: (r[-2], r[-1]) for r in add_velocity(df, bucket_micros=5 * 3_600_000_000).collect()}
+    assert day == hour == five
 
 
 @pytest.mark.parametrize(
