@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import cleaning
 from ledgerwatch.operators.accounts import attach_account_stats
 from ledgerwatch.operators.cleaning import MissingColumnsError, check_required_columns, clean
 from ledgerwatch.operators.features import add_location_freq, fit_scaler, scaled_columns
@@ -14,7 +15,9 @@ from ledgerwatch.operators.quantiles import exact_quantiles
 from ledgerwatch.operators.reports import anomaly_heatmap, feature_correlation, histogram, kpi_summary, risk_breakdown
 from ledgerwatch.operators.risk import risk_level, zscore_flag
 from ledgerwatch.operators.velocity import add_velocity
+from ledgerwatch.plans import pipeline
 from ledgerwatch.schema import FEED_COLUMNS
+from ledgerwatch.session import materialize
 
 RAW_HEADER = [
     "transactionid", "accountid", "transactionamount", "transactiondate", "transactiontype", "location",
@@ -91,6 +94,26 @@ def test_velocity_does_not_depend_on_bucket_width(spark):
     assert day == hour == five
 
 
+def test_preparing_stores_each_row_as_a_line_and_as_a_cleaned_row_only(spark, monkeypatch):
+    stored = {}
+
+    def store(df, name="stage"):
+        table = materialize(df, name)
+        stored[name] = table.count()
+        return table
+
+    for module in (cleaning, pipeline):
+        monkeypatch.setattr(module, "materialize", store)
+    columns = "transactionid accountid transactiondate transactionamount transactiontype location transactionduration loginattempts accountbalance".split()
+    rest = [c for c in FEED_COLUMNS if c not in columns and c not in ("ingest_seq", "arrived_at")]
+    rows = [(f"T{i % 300}", "A", "2024-01-01 10:00:00", "5", "Debit", "Rome", "1", "1", "9", i) for i in range(302)]
+    raw = spark.createDataFrame(rows, [*columns, "ingest_seq"])
+    raw = raw.select("*", *[F.lit("x").alias(c) for c in rest], F.expr("TIMESTAMP_NTZ'2024-01-02 00:00:00' AS arrived_at"))
+    assert pipeline.prepare_transactions(raw).cleaned.count() == 300
+    assert stored.pop("lines") == 302 and stored.pop("cleaned") == 300
+    assert 2 <= sum(stored.values()) < 20
+
+
 @pytest.mark.parametrize(
     "amounts,z,flag",
     [([10.0] * 10 + [1000.0], 3.0151134457776365, 1), ([10.0] * 9 + [1000.0], 2.846049894151541, 0)],
