@@ -109,11 +109,31 @@ class ReportBundle:
         return spark.createDataFrame(rows, "report string, rows bigint")
 
 
+#: What the bundled reports read of a result row.
+REPORTED_COLUMNS = {
+    "transactionid",
+    "transactiondate",
+    "transactionamount",
+    "location",
+    "hour",
+    "day_of_week",
+    "amount_zscore",
+    "combined_flag",
+    "risk_level",
+    *R.CORRELATION_COLUMNS,
+}
+
+
+def _shared_results(results: DataFrame) -> DataFrame:
+    """Results stored once for several reports, without the columns that none of them reads."""
+    return materialize(results.select(*[c for c in results.columns if c in REPORTED_COLUMNS]), "results")
+
+
 def report_bundle(results: DataFrame) -> ReportBundle:
     """Every chart table of the reporting script, over one result set."""
     if results is None:
         raise ValueError("a results table is required")
-    return stored_report_bundle(materialize(results, "results"))
+    return stored_report_bundle(_shared_results(results))
 
 
 def stored_report_bundle(shared: DataFrame) -> ReportBundle:
@@ -135,7 +155,7 @@ def stored_report_bundle(shared: DataFrame) -> ReportBundle:
 
 def dashboard_bundle(results: DataFrame) -> ReportBundle:
     """The five tables of the one-page dashboard, over one result set."""
-    shared = materialize(results, "results")
+    shared = _shared_results(results)
     return ReportBundle(
         {
             "daily_spend": R.daily_spend(shared),

@@ -9,7 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerwatch.operators import reports as R
+from ledgerwatch.plans import report_jobs
 from ledgerwatch.plans.report_jobs import dashboard_bundle, report_bundle
 
 # Made-up results: (id, account, amount, date, type, location, logins, z, score, forest flag, rule flag).
@@ -94,3 +97,12 @@ def test_bundles_count_the_rows_of_each_report(spark, results):
     assert whole["amount_histogram"] == 98 and whole["anomaly_heatmap"] == 3 and len(whole) == 9
     page = {r.report: r["rows"] for r in dashboard_bundle(results).counts(spark).collect()}
     assert page == {"daily_spend": 4, "anomaly_points": 4, "amount_histogram": 78, "zscore_density": 400, "risk_breakdown": 3}
+
+
+def test_bundles_store_only_what_their_reports_read(spark, results, monkeypatch):
+    stored = []
+    monkeypatch.setattr(report_jobs, "materialize", lambda df, name: stored.append(df.columns) or df)
+    wide = results.withColumns({"deviceid": F.lit("d"), "ip_address": F.lit("192.0.2.1")})
+    for bundle in (report_bundle, dashboard_bundle):
+        bundle(wide)
+    assert len(stored) == 2 and not {"deviceid", "ip_address"} & {*stored[0], *stored[1]}
