@@ -8,7 +8,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import reports as R
