@@ -9,6 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+#: Bytes of rows that are computed and handed on together, about.
+PART_BYTES = 1 << 22
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows, so that memory does not grow with the length of its texts."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
 
 def add_columns(
     df: DataFrame, fields: list[StructField], start: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]]
@@ -17,7 +27,7 @@ def add_columns(
 
     ``start`` runs once per task and returns the function that computes the new
     arrays of a batch, so models and caches are built once and live as long as
-    the task.
+    the task. Batches of long rows are computed in parts.
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema.fields if f.name.lower() not in new]
@@ -27,8 +37,8 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in positions), *compute(batch)], names)
+            for part in _parts(batch):
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in positions), *compute(part)], names)
 
     return df.mapInArrow(run, StructType([*kept, *fields]))
 

@@ -6,8 +6,8 @@ vocabulary go through arcs that emit their bytes. An arc between two pieces weig
 nothing if merging would leave the two as they are side by side, and infinitely much
 otherwise. The tropical shortest path, the one whose weights add up to the least, is
 then the only finite one, and equals the model's own encoding. No piece continues past
-the start of a word, so the path of a text is made of those of its words, and tasks
-keep the paths of words they have seen.
+the start of a word, so the path of a text is made of those of its words, and worker
+processes keep the paths of words they have seen lately.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from ledgerwatch.llm.batches import add_columns
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 NEVER = float("inf")
-#: Words, and pairs of pieces, that a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Words that a worker remembers as used lately, and pairs of pieces. As many older words stay until these are full again.
+REMEMBERED = 100_000
 
 
 class PieceTransducer:
@@ -168,6 +168,17 @@ class PieceTransducer:
         return text.removeprefix(self.prefix)
 
 
+#: One for each model that the process has used, so that tasks of one worker share it.
+_transducers: dict[str, PieceTransducer] = {}
+
+
+def _transducer(model: str | None) -> PieceTransducer:
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
+    if path not in _transducers:
+        _transducers[path] = PieceTransducer(path)
+    return _transducers[path]
+
+
 def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Add ``ids`` and ``n_ids``, the whole text's piece ids, to every document.
 
@@ -176,7 +187,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
     """
 
     def start():
-        transducer = PieceTransducer(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+        transducer = _transducer(model)
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             found = [transducer.encode(text.as_py() or "") for text in batch.column("text")]
@@ -193,7 +204,7 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of the piece ids in ``ids``; null ids give an empty text."""
 
     def start():
-        transducer = PieceTransducer(model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+        transducer = _transducer(model)
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             rows = batch.column("ids")
