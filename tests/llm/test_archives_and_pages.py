@@ -1,7 +1,8 @@
 import gzip
 import time
+from collections import defaultdict
 
-from ledgerwatch.llm.html_text import blocks_of, main_text
+from ledgerwatch.llm.html_text import blocks_of, main_text, repeated_runs
 from ledgerwatch.llm.warc import quarantined, read_archives, salvage, write_archives
 
 
@@ -90,6 +91,20 @@ def test_text_that_a_host_repeats_is_removed_where_no_markup_tells(spark):
     assert found == {i: f"story number {i} is about things that only page {i} tells\n{i} more" for i in range(3)} | {7: notice, 8: "", 9: notice}
 
 
+def test_sorted_suffixes_give_the_runs_that_counting_gives(spark):
+    # Few runs in many texts, so that one run lies in several partitions.
+    rows = [(f"h{i % 2}", i * i % 101, i % 7 == 0, f"run {i % 5 if i % 3 else i}") for i in range(900)]
+    texts, times, unclaimed = defaultdict(set), defaultdict(int), set()
+    for host, digest, own, run in rows:
+        texts[host, run].add(digest)
+        times[host, run] += 1
+        if own:
+            unclaimed.add((host, run))
+    found = repeated_runs(spark.createDataFrame(rows, "host string, digest long, unclaimed boolean, run string")).collect()
+    assert {(r.host, r.run): (r.times, r.texts) for r in found} == {k: (times[k], len(t)) for k, t in texts.items() if len(t) >= 3 and k in unclaimed}
+    assert len(found) == 10
+
+
 def test_copied_pages_and_quotes_keep_their_text(spark):
     story, quote = "one long story that the host serves under more than one address", "a passage of more than eight words that two pages quote"
     menu = "home news sport weather money travel culture more"
