@@ -27,7 +27,7 @@ MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 NEVER = float("inf")
 #: Words that a worker remembers as used lately, and pairs of pieces. As many older words stay until these are full again.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 
 
 class PieceTransducer:
